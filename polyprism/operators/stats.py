@@ -93,7 +93,7 @@ def zscore_counts(long: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def equal_width_bins(long: DataFrame, group: str, value: str, bins: int,
-                     const_bins: int = 1) -> DataFrame:
+                     const_bins: int = 1, extra: dict | None = None) -> DataFrame:
     """Equal-width histogram per group, empty bins included.
 
     Bins run from the group's min to max, closed on the left except the last,
@@ -101,6 +101,7 @@ def equal_width_bins(long: DataFrame, group: str, value: str, bins: int,
     width with every value in bin 0. Output: group, bin, lo, hi, n, width,
     total.
     """
+    extra = extra or {}
     rng = long.groupBy(group).agg(F.min(value).alias("vmin"), F.max(value).alias("vmax"),
                                   F.count(value).alias("total"))
     nb = F.when(F.col("vmax") > F.col("vmin"), F.lit(bins)).otherwise(F.lit(const_bins))
@@ -110,7 +111,8 @@ def equal_width_bins(long: DataFrame, group: str, value: str, bins: int,
                F.least(F.floor((F.col(value) - F.col("vmin")) / F.col("width")),
                        F.col("nb") - 1)).otherwise(F.lit(0)).cast("int")
     counts = (long.join(F.broadcast(rng.select(group, "vmin", "width", "nb")), group)
-              .groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"),
+                                                  *[e.alias(k) for k, e in extra.items()]))
     grid = rng.select(group, "vmin", "vmax", "width", "nb", "total",
                       F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("bin"))
     lo = F.col("vmin") + F.col("bin") * F.col("width")
@@ -119,4 +121,4 @@ def equal_width_bins(long: DataFrame, group: str, value: str, bins: int,
     return (grid.join(counts, [group, "bin"], "left")
             .select(group, "bin", lo.alias("lo"), hi.alias("hi"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-                    "width", "total"))
+                    "width", "total", *extra.keys()))

@@ -15,7 +15,8 @@ from ..operators.reshape import finite_long, to_long
 from ..sources import tables
 from .common import (DESC_NUMERICS, SQL_TRIM, sql_finite, sql_targets_long)
 
-_T_ORDER = F.array_position(F.array(*[F.lit(t) for t in TARGETS]), F.col("target"))
+def _target_position():
+    return F.array_position(F.array(*[F.lit(t) for t in TARGETS]), F.col("target"))
 
 
 def _finite_targets(tr: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def best_covered_target(spark: SparkSession, data_dir: str) -> DataFrame:
     tr = tables.train(spark, data_dir)
     counts = tr.agg(*[F.count_if(~is_missing(t, True)).alias(t) for t in TARGETS])
     long = counts.unpivot([], TARGETS, "target", "n_labels")
-    return (long.withColumn("pos", _T_ORDER).orderBy(F.col("n_labels").desc(), "pos")
+    return (long.withColumn("pos", _target_position()).orderBy(F.col("n_labels").desc(), "pos")
             .limit(1).select("target", F.col("n_labels").cast("bigint")))
 
 
