@@ -9,6 +9,14 @@ Subpackages:
     streaming  -- Incremental ingestion of uploads with Structured Streaming.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions run on executors (pandas UDFs) are shipped by value, so
+# workers do not need this package on their import path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 TARGETS = ["Tg", "FFV", "Tc", "Density", "Rg"]
 
 __all__ = ["TARGETS"]
