@@ -70,6 +70,14 @@ DESC_NUMERICS = ["MolWt", "LogP", "TPSA", "NumHDonors", "NumHAcceptors", "NumRot
                  "Kappa1", "Kappa2", "LabuteASA", "BalabanJ"]
 
 
+# DuckDB ORDER BY that picks one descriptor row per string the way
+# ``one_descriptor_row`` does: smallest LogP, then every other column in table order.
+SQL_ONE_ROW_ORDER = "LogP NULLS LAST, " + ", ".join(
+    f"{c} NULLS LAST" for c in ["MolWt", "TPSA", "NumHDonors", "NumHAcceptors", "NumRotatableBonds",
+                                "NumAromaticRings", "HeavyAtomCount", "BertzCT", "Ipc", "Chi0v",
+                                "Chi1v", "Kappa1", "Kappa2", "LabuteASA", "BalabanJ"])
+
+
 def sql_targets_long(table: str = "polymer_train", extra: str = "id") -> str:
     """DuckDB text of the long form (id, target, y) of the five targets, all rows."""
     parts = [f"SELECT {extra}, '{t}' AS target, CAST({t} AS DOUBLE) AS y FROM {table}"

@@ -12,7 +12,7 @@ from ..functions.columns import char_length, count_literal, is_finite, structure
 from ..operators import relational as rel
 from ..operators.reshape import pivot_wide
 from ..sources import sinks, tables
-from .common import SQL_TRIM, one_descriptor_row
+from .common import SQL_ONE_ROW_ORDER, SQL_TRIM, one_descriptor_row
 
 log = logging.getLogger(__name__)
 
@@ -137,8 +137,7 @@ def descriptor_table(spark: SparkSession, data_dir: str, descriptor_set: str = "
 
 _EDA = DESCRIPTOR_SETS["eda_basic"]
 DESCRIPTOR_TABLE_SQL = (
-    "WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY smiles ORDER BY LogP NULLS LAST, "
-    "MolWt NULLS LAST, TPSA NULLS LAST) AS rn FROM supplied_descriptors) WHERE rn = 1) "
+    "WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY smiles ORDER BY " + SQL_ONE_ROW_ORDER + ") AS rn FROM supplied_descriptors) WHERE rn = 1) "
     "SELECT t.id, CASE WHEN d.smiles IS NULL THEN 'missing' ELSE 'ok' END AS status, " + ", ".join(
         f"CAST(d.{c} AS DOUBLE) AS {c}" for c in _EDA) +
     f" FROM polymer_train t LEFT JOIN d ON {SQL_TRIM.format(c='t.SMILES')} = d.smiles")
