@@ -10,11 +10,15 @@ from pyspark.sql.window import Window
 
 from .. import TARGETS
 from ..functions.columns import is_finite, is_missing, numeric_columns, structure_key
+from ..functions.distributions import normal_quantile, sql_normal_quantile
 from ..operators import stats
+from ..operators.rank import global_row_number
 from ..operators.reshape import finite_long, to_long
+from ..session import materialize
 from ..sources import tables
 from .common import (DESC_NUMERICS, SQL_TRIM, sql_finite, sql_targets_long)
 
+
 def _target_position():
     return F.array_position(F.array(*[F.lit(t) for t in TARGETS]), F.col("target"))
 
@@ -433,6 +437,43 @@ BOX_SUMMARY_SQL = (
     f"FROM {_SQL_FINITE_TARGETS} s JOIN q ON s.target = q.g GROUP BY g, q1, median, q3")
 
 
+def normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target: sorted finite values against standard normal quantiles.
+
+    Positions come from a distributed global sort (range partitioning, not a
+    single-task window), so a target with billions of labels is still split
+    across tasks. Plotting positions are Filliben's; the quantile is a
+    built-in expression. The least-squares line of value on quantile is one
+    aggregate per target, joined back as a five-row broadcast.
+    """
+    long = _finite_targets(tables.train(spark, data_dir))
+    numbered = global_row_number(long, [_target_position(), F.col("y")], out="_rn")
+    first = numbered.groupBy("target").agg(F.min("_rn").alias("_first"),
+                                            F.count(F.lit(1)).alias("_n"))
+    pts = numbered.join(F.broadcast(first), "target").select(
+        "target", (F.col("_rn") - F.col("_first") + 1).alias("i"), F.col("y").alias("ordered"),
+        F.col("_n").cast("double").alias("_n"))
+    i, n = F.col("i"), F.col("_n")
+    top = F.pow(F.lit(0.5), F.lit(1.0) / n)
+    m = F.when(i == n, top).when(i == 1, F.lit(1.0) - top).otherwise((i - 0.3175) / (n + 0.365))
+    pts = pts.withColumn("theoretical", normal_quantile(m)).drop("_n")
+    pts = materialize(pts, "normal_qq")
+    line = pts.groupBy("target").agg(F.regr_slope("ordered", "theoretical").alias("slope"),
+                                     F.regr_intercept("ordered", "theoretical").alias("intercept"))
+    return pts.join(F.broadcast(line), "target").select(
+        "target", F.col("i").cast("bigint"), "ordered", "theoretical", "slope", "intercept")
+
+
+_QQ_M = ("CASE WHEN i = n THEN pow(0.5, 1.0 / n) WHEN i = 1 THEN 1.0 - pow(0.5, 1.0 / n) "
+         "ELSE (i - 0.3175) / (n + 0.365) END")
+NORMAL_QQ_SQL = (
+    "WITH o AS (SELECT target, row_number() OVER (PARTITION BY target ORDER BY y) AS i, y AS ordered, "
+    f"CAST(count(*) OVER (PARTITION BY target) AS DOUBLE) AS n FROM {_SQL_FINITE_TARGETS}), "
+    f"t AS (SELECT target, i, ordered, {sql_normal_quantile(_QQ_M)} AS theoretical FROM o) "
+    "SELECT target, i, ordered, theoretical, regr_slope(ordered, theoretical) OVER (PARTITION BY target) "
+    "AS slope, regr_intercept(ordered, theoretical) OVER (PARTITION BY target) AS intercept FROM t")
+
+
 def histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Per target: equal-width bins of x, or of ln(x) when every value is positive."""
     long = _finite_targets(tables.train(spark, data_dir))
