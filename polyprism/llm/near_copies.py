@@ -33,6 +33,7 @@ SIMILAR_PERCENT = 80
 # Shingles fall into 2**BUCKET_BITS buckets by hash; one count for each is all that tasks are told.
 BUCKET_BITS = 18
 SPREAD = 64
+BROADCAST_IDS = 1_000_000  # longer lists of documents are joined by a shuffle
 
 _U = np.uint64
 _PIECE = 4096
@@ -93,7 +94,7 @@ def _bucket_counts(profile: DataFrame) -> np.ndarray:
 
 
 def _rare_tokens(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """The rarest shingles of every document, as many as a link needs to meet in one of them.
+    """The rarest shingles of every document, as many as a link needs to meet in one of them, and the rank of each.
 
     The rank of its bucket replaces the leading bits of a shingle's hash, so
     the order of the numbers is the order of rarity. Shingles of very full
@@ -103,13 +104,13 @@ def _rare_tokens(docs: DataFrame, counts: np.ndarray, words: int, percent: int)
     rank[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint32)
     full = int(np.searchsorted(np.sort(counts), 4 * counts.mean() + 1000))  # ranks from here on are very full
     schema = StructType([docs.schema["id"], StructField("n", LongType()), StructField("token", LongType()),
-                         StructField("share", IntegerType())])
+                         StructField("at", LongType()), StructField("share", IntegerType())])
     low = _U((1 << (64 - BUCKET_BITS)) - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # a fingerprint for each text of this task: equal sets need to be sent once
         for b in batches:
-            rows, sizes, tokens, shares = [], [], [], []
+            rows, sizes, tokens, places, shares = [], [], [], [], []
             for k, s in enumerate(_sets(b["text"], words)):
                 mark = (len(s), int(s.sum()))
                 if not len(s) or mark in seen:
@@ -117,15 +118,17 @@ def _rare_tokens(docs: DataFrame, counts: np.ndarray, words: int, percent: int)
                 seen.add(mark)
                 ranked = (rank[_bucket(s)].astype(_U) << _U(64 - BUCKET_BITS)) | (s & low)
                 most = len(s) + 1 - -(-percent * len(s) // 100)
-                least = np.partition(ranked, most - 1)[:most] if most < len(s) else ranked
+                least = np.sort(np.partition(ranked, most - 1)[:most] if most < len(s) else ranked)
                 rows.append(np.full(len(least), k))
                 sizes.append(np.full(len(least), len(s)))
                 tokens.append(least)
+                places.append(np.arange(len(least)))
                 shares.append(np.where(least >> _U(64 - BUCKET_BITS) >= _U(full), 1 + mark[1] % SPREAD, 0))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [b["id"].take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(sizes)),
-                     _signed(np.concatenate(tokens)), pa.array(np.concatenate(shares).astype(np.int32))],
+                     _signed(np.concatenate(tokens)), pa.array(np.concatenate(places)),
+                     pa.array(np.concatenate(shares).astype(np.int32))],
                     names=schema.names)
 
     return docs.where("id is not null").mapInArrow(run, schema)
@@ -168,43 +171,90 @@ def _tokens(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def _fits(n: str, least: str, most: str, percent: int) -> Column:
-    """Whether a set of ``n`` shingles can link with one of between ``least`` and ``most``."""
-    return (100 * F.col(most) >= percent * F.col(n)) & (100 * F.col(n) >= percent * F.col(least))
+def _may_link(n: str, at: str, least: str, most: str, left: str, percent: int) -> Column:
+    """Whether a set that meets others at its shingle ``at`` can link with one of them.
+
+    The others have between ``least`` and ``most`` shingles, and at most ``left`` from the meeting on.
+    Where two sets first meet, neither has shared any of its rarer shingles.
+    """
+    n, at, least, most, left = (F.col(c) for c in (n, at, least, most, left))
+    return ((100 * most >= percent * n) & (100 * n >= percent * least)
+            & ((100 + percent) * F.least(n - at, left) >= percent * (n + least)))
+
+
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents (id, text) of the ids, written once for several joins."""
+    ids = materialize(ids.distinct(), "ids")
+    return materialize(docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi"), "texts")
 
 
-def _open_groups(shared: DataFrame, groups: DataFrame, checked: DataFrame, texts: DataFrame,
+def _meetings(rare: DataFrame, percent: int) -> DataFrame:
+    """Shingles in which documents meet that may link, each with the document for others to compare with.
+
+    That is the one with the fewest rarer shingles: the original of a family of copies has none of its own.
+    """
+    here = Window.partitionBy("token", "share")
+    seen = rare.withColumns({
+        "lo": F.min("id").over(here), "hi": F.max("id").over(here), "least": F.min("n").over(here),
+        "most": F.max("n").over(here), "left": F.max(F.col("n") - F.col("at")).over(here),
+        "hub": F.min(F.struct("at", "id", "n")).over(here)})
+    return seen.where((F.col("share") > 0) | (F.col("lo") != F.col("hi"))
+                      & _may_link("n", "at", "least", "most", "left", percent)).select(
+        "token", "share", "id", "n", "at", "hub")
+
+
+def _hub_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Each document with those it is to be compared with first."""
+    hub = shared.select("id", "n", "at", F.col("hub.id").alias("other"), F.col("hub.n").alias("m"),
+                        (F.col("hub.n") - F.col("hub.at")).alias("left"))
+    spread = shared.where("share > 0").select("token", "hub").distinct()
+    top = spread.groupBy("token").agg(F.min("hub").alias("top"))
+    above = spread.join(top, "token").select(
+        F.col("hub.id").alias("id"), F.col("hub.n").alias("n"), F.col("hub.at").alias("at"),
+        F.col("top.id").alias("other"), F.col("top.n").alias("m"), (F.col("top.n") - F.col("top.at")).alias("left"))
+    return hub.union(above).where((F.col("id") != F.col("other")) & _may_link("n", "at", "m", "m", "left", percent)
+                                  ).select(*_pair("id", "other")).distinct()
+
+
+def _open_groups(docs: DataFrame, shared: DataFrame, groups: DataFrame, checked: DataFrame,
                  words: int, percent: int) -> DataFrame:
     """Links between documents of different groups, from groups that the matrix lets open."""
     size = groups.groupBy("component").agg(F.count("node").alias("size"))
     member = groups.join(size, "component").select(F.col("node").alias("id"), F.col("component").alias("g"), "size")
-    placed = shared.join(member, "id", "left").select(
-        "token", "id", "n", F.coalesce("g", "id").alias("g"), F.coalesce("size", F.lit(1)).alias("size"))
+    placed = shared.drop("share", "hub").join(member, "id", "left").select(
+        "token", "id", "n", "at", F.coalesce("g", "id").alias("g"), F.coalesce("size", F.lit(1)).alias("size"))
     mixed = placed.groupBy("token").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).where("lo <> hi")
     placed = materialize(placed.join(mixed.select("token"), "token", "left_semi"), "meetings")
 
     # The document of the smaller group asks, so that no large group is asked about member by member.
     held = placed.groupBy("token", F.col("g").alias("other"), F.col("size").alias("other_size")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"))
-    asks = (placed.join(held, "token")
-            .where((F.struct("size", "g") < F.struct("other_size", "other")) & _fits("n", "least", "most", percent))
-            .select("id", "n", "other", "other_size").distinct())
-    single = checked.select(F.col("a").alias("id"), F.col("b").alias("other")).union(checked.select("b", "a"))
-    done = single.distinct().withColumn("other_size", F.lit(1))
-    asks = materialize(asks.join(done, ["id", "other", "other_size"], "left_anti"), "questions")
-
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("at")).alias("left"))
+    asks = materialize(
+        placed.join(held, "token")
+        .where((F.struct("size", "g") < F.struct("other_size", "other"))
+               & _may_link("n", "at", "least", "most", "left", percent))
+        .select("id", "n", "other", "other_size").distinct(), "questions")
+    alone = asks.where("other_size = 1").select(*_pair("id", "other")).distinct()  # its own union of shingles
+
+    asks = asks.where("other_size > 1")
     members = placed.select("id", F.col("g").alias("other")).distinct().join(
         asks.select("other").distinct(), "other", "left_semi")
+    texts = _texts(docs, alone.select(F.col("a").alias("id")).union(alone.select("b")).union(asks.select("id")).union(members.select("id")))
     matrix = (_tokens(texts.join(members.select("id").distinct(), "id", "left_semi"), words)
               .join(members, "id").select("other", "token").distinct())
     asked = _tokens(texts.join(asks.select("id").distinct(), "id", "left_semi"), words)
     opened = (asks.select("id", "other").join(asked, "id").join(matrix, ["other", "token"])
               .groupBy("id", "other", "n").agg(F.count("token").alias("held"))
               .where(100 * F.col("held") >= percent * F.col("n")).select("id", "other").distinct())
-    inside = placed.select("token", F.col("id").alias("b"), F.col("g").alias("other"), F.col("n").alias("m"))
-    pairs = (placed.select("token", F.col("id"), "n").join(opened, "id").join(inside, ["token", "other"])
-             .where(_fits("n", "m", "m", percent)).select(F.col("id").alias("a"), "b").distinct())
-    return _verified(pairs, texts, words, percent)
+    inside = placed.select("token", F.col("id").alias("member"), F.col("g").alias("other"), F.col("n").alias("m"),
+                           (F.col("n") - F.col("at")).alias("left"))
+    pairs = (placed.select("token", "id", "n", "at").join(opened, "id").join(inside, ["token", "other"])
+             .where(_may_link("n", "at", "m", "m", "left", percent)).select(*_pair("id", "member")))
+    return _verified(pairs.union(alone).distinct().join(checked, ["a", "b"], "left_anti"), texts, words, percent)
 
 
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -227,25 +277,11 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     copies = materialize(sets.join(first, print_of).where("id <> first").select("id", "first").distinct(), "copies")
 
     rare = _rare_tokens(docs, _bucket_counts(profile), words, percent)
-    here = Window.partitionBy("token", "share")
-    shared = rare.withColumns({"lo": F.min("id").over(here), "hi": F.max("id").over(here)}).where(
-        "share > 0 or lo <> hi")
-    shared = materialize(shared.join(copies, "id", "left").select("token", F.coalesce("first", "id").alias("id"), "n")
-                         .distinct(), "shared")
-
-    met = shared.join(shared.groupBy("id").agg(F.count("token").alias("links")), "id")
-    hub = met.groupBy("token").agg(F.max(F.struct("links", "id", "n")).alias("hub"), F.count("id").alias("meet"))
-    met = shared.join(hub.where("meet > 1"), "token")
-    pairs = materialize(met.where((F.col("id") != F.col("hub.id")) & _fits("n", "hub.n", "hub.n", percent))
-                        .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct(),
-                        "pairs")
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("id"))
-              .union(met.where("meet > 2").select("id")).distinct())
-    texts = materialize(docs.join(wanted, "id", "left_semi"), "texts")
-    links = _verified(pairs, texts, words, percent).union(copies)
-    groups = materialize(components(links), "groups")
-
-    more = materialize(_open_groups(shared, groups, pairs, texts, words, percent), "more-links")
+    shared = materialize(_meetings(rare, percent), "shared")
+    pairs = materialize(_hub_pairs(shared, percent), "pairs")
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    groups = materialize(components(_verified(pairs, texts, words, percent).union(copies)), "groups")
+    more = materialize(_open_groups(docs, shared, groups, pairs, words, percent), "more-links")
     group = groups.select(F.col("node").alias("a"), F.col("component").alias("ga"))
     between = (more.join(group, "a", "left").join(group.toDF("b", "gb"), "b", "left")
                .select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b")))
