@@ -3,13 +3,15 @@ distributions, outliers and histograms of the training and descriptor tables."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType
 from pyspark.sql.window import Window
 
 from .. import TARGETS
-from ..functions.columns import is_finite, is_missing, numeric_columns, structure_key
+from ..functions.columns import is_finite, is_missing, numeric_columns, structure_key, trim_ws
 from ..functions.distributions import normal_quantile, sql_normal_quantile
 from ..operators import stats
 from ..operators.rank import global_row_number
@@ -360,12 +362,16 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(present, "column", "left").fillna(0, subset=["count"])
 
 
-def _sql_scaled_long(table: str, cols: list[str]) -> str:
-    union = " UNION ALL ".join(
+def _sql_long(table: str, cols: list[str]) -> str:
+    return "(" + " UNION ALL ".join(
         f"SELECT '{c}' AS col, CAST({c} AS DOUBLE) AS y FROM {table} WHERE {sql_finite(c)}"
-        for c in cols)
-    return (f"(SELECT l.col, l.y / m.sc AS y, m.sc FROM ({union}) l JOIN "
-            f"(SELECT col, coalesce(nullif(max(abs(y)), 0), 1.0) AS sc FROM ({union}) GROUP BY col) m "
+        for c in cols) + ")"
+
+
+def _sql_scaled_long(table: str, cols: list[str]) -> str:
+    union = _sql_long(table, cols)
+    return (f"(SELECT l.col, l.y / m.sc AS y, m.sc FROM {union} l JOIN "
+            f"(SELECT col, coalesce(nullif(max(abs(y)), 0), 1.0) AS sc FROM {union} GROUP BY col) m "
             "ON l.col = m.col)")
 
 
@@ -382,9 +388,9 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     desc = tables.descriptors(spark, data_dir)
     cols = numeric_columns(desc.schema)
     rows = desc.count()
-    long = _scaled_long(desc, cols)
-    iqr = stats.iqr_outlier_counts(long, "column", "y")
-    z = stats.zscore_counts(long, "column", "y").select("column", "over2", "over3")
+    # Fences compare the values as they are: a scaled value can round across the fence that it lies on.
+    iqr = stats.iqr_outlier_counts(finite_long(desc, cols, name_col="column"), "column", "y")
+    z = stats.zscore_counts(_scaled_long(desc, cols), "column", "y").select("column", "over2", "over3")
     j = iqr.join(z, "column")
     total = F.col("n")
     bad = F.col("mild") + F.col("extreme")
@@ -400,7 +406,7 @@ def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SL = _sql_scaled_long("supplied_descriptors", DESC_NUMERICS)
 OUTLIER_REPORT_SQL = (
-    f"WITH i AS ({_sql_iqr(_SL, 'col')}), z AS ({_sql_z(_SL, 'col')}) "
+    f"WITH i AS ({_sql_iqr(_sql_long('supplied_descriptors', DESC_NUMERICS), 'col')}), z AS ({_sql_z(_SL, 'col')}) "
     "SELECT i.g AS \"column\", i.n AS total_points, i.mild AS iqr_mild_outliers, "
     "i.extreme AS iqr_extreme_outliers, 100.0 * (i.mild + i.extreme) / i.n AS iqr_outlier_pct, "
     "z.over2 AS zscore_2std_outliers, z.over3 AS zscore_3std_outliers, "
@@ -572,25 +578,15 @@ def approx_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000)
     ).select("column", F.col("z.q").alias("q"), F.col("z.value").cast("double").alias("value"))
 
 
-def approx_distinct_structures(spark: SparkSession, data_dir: str,
-                               exact_below: int = 2000) -> DataFrame:
-    """Approximate distinct trimmed structure strings per table.
+def approx_distinct_structures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trimmed structure strings per table, counted exactly.
 
-    HyperLogLog++ (2% relative deviation) gives the count in one pass with
-    fixed memory. When the estimate is small the exact distinct count is
-    cheap, so it is computed instead and small counts are exact.
+    Repeats collapse before the exchange, so a frequent structure costs no more than a rare one.
     """
-    out = []
-    for name, c in [("polymer_train", "SMILES"), ("polymer_test", "SMILES"),
-                    ("extra_labels", "smiles"), ("supplied_descriptors", "smiles")]:
-        df = tables.read_table(spark, data_dir, name)
-        from ..functions.columns import trim_ws
-        key = df.select(trim_ws(c).alias("s")).where(F.col("s").isNotNull())
-        est = key.agg(F.approx_count_distinct("s", 0.02)).first()[0]
-        if est < exact_below:
-            est = key.agg(F.count_distinct("s")).first()[0]
-        out.append((name, int(est)))
-    return spark.createDataFrame(out, "table_name string, n_distinct bigint")
+    keys = [tables.read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), trim_ws(c).alias("s"))
+            for name, c in [("polymer_train", "SMILES"), ("polymer_test", "SMILES"),
+                            ("extra_labels", "smiles"), ("supplied_descriptors", "smiles")]]
+    return reduce(DataFrame.unionByName, keys).groupBy("table_name").agg(F.count_distinct("s").alias("n_distinct"))
 
 
 def structure_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,21 @@ WIDE_SUBMISSION_SQL = (
     "0.0 AS Density, 5 + coalesce(length(SMILES), 0) / 10.0 AS Rg FROM polymer_test")
 
 
+def prediction_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one prediction per row to score as a two-column CSV, and return it as read back.
+
+    The predictions are a fixed function of string length. The key is the first column with "id" in its name.
+    """
+    te = tables.test(spark, data_dir)
+    key = next(c for c in te.columns if "id" in c.lower())
+    rows = te.select(key, (0.3 + 0.0002 * F.coalesce(char_length("SMILES"), F.lit(0))).alias("prediction"))
+    path = sinks.write_predictions(rows, spark, key)
+    return spark.read.option("header", True).schema(rows.schema).csv(path)
+
+
+PREDICTION_SINK_SQL = "SELECT id, 0.3 + 0.0002::DOUBLE * coalesce(length(SMILES), 0) AS prediction FROM polymer_test"
+
+
 # Named descriptor sets.
 DESCRIPTOR_SETS = {
     "eda_basic": ["MolWt", "LogP", "NumHDonors", "NumHAcceptors", "NumRotatableBonds",

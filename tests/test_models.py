@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polyprism.operators import learners as L
-from polyprism.operators.relational import sample_flag
+from polyprism.operators.relational import sample_exact, sample_flag
 from polyprism.plans import models, profiling, relational
 from polyprism.plans.evaluation import assign_folds
 
@@ -56,6 +56,33 @@ def test_sample_exact_counts(planted):
     assert a == b
 
 
+def test_copies_of_a_row_are_separate_draws(spark):
+    copies = spark.createDataFrame([(1, "a")] * 50 + [(2, "b")] * 50, "id long, s string")
+    got = sample_exact(copies, 40, 5)
+    assert got.count() == 40 and 5 < got.where("id = 1").count() < 35
+
+
+def test_boosting_stops_by_patience_and_keeps_the_best_round(planted):
+    assert L.best_round([5, 4, 6, 6, 3, 7, 7, 7, 1], patience=3) == 5  # a late gain after bad rounds is found
+    assert L.best_round([5, 4, 6, 6, 3], patience=2) == 2
+    fitted = L.fit_chain(planted, ["x", "z"], [L.Boost(n_trees=12, depth=5, rate=0.9, patience=3, seed=1), L.Forest()])
+    assert fitted.family == "boost" and not fitted.errors
+    boosted = fitted.model.stages[-1]
+    assert 1 <= boosted.getNumTrees < 12
+    assert L.predict(fitted.model, planted).where("abs(prediction - label) > 1").count() < 10
+
+
+def test_coding_errors_do_not_fall_through(planted):
+    with pytest.raises(AttributeError):
+        L.fit_chain(planted, ["x"], [object(), L.Forest()])
+
+
+def test_dependent_features_are_found(planted):
+    more = planted.withColumns({"w": F.col("x") * 2 - F.col("z"), "one": F.lit(1.0)})
+    assert not L.dependent(more, ["x", "z"])
+    assert L.dependent(more, ["x", "z", "w"]) and L.dependent(more, ["x", "one"])
+
+
 def test_linear_regression_matches_least_squares(spark, tiny):
     got = {r["term"]: r["coefficient"] for r in models.linear_regression(spark, tiny).collect()}
     tr = spark.read.parquet(f"{tiny}/polymer_train.parquet").toPandas()
