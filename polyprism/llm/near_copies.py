@@ -11,8 +11,8 @@ least a threshold. No such link is lost and none below it is made:
    family of near copies becomes one group at a cost in proportion to its size.
 3. For documents that still meet others outside their group, the matrix holds
    the union of each group's shingles. A group is opened, and its members
-   compared one by one, only if it holds enough of a document's shingles for a
-   link to be possible.
+   compared, only if it holds enough of a document's shingles for a link to be
+   possible.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from polyprism.llm.graph import components
 from polyprism.llm.words import SHINGLE_WORDS, mix, shingle_set, slices, span_hashes, texts_of, word_spans
@@ -33,7 +33,9 @@ SIMILAR_PERCENT = 80
 # Shingles fall into 2**BUCKET_BITS buckets by hash; one count for each is all that tasks are told.
 BUCKET_BITS = 18
 SPREAD = 64
-BROADCAST_IDS = 1_000_000  # longer lists of documents are joined by a shuffle
+BLOCK_ASKING = 2048  # documents compared with one part of a group in one go, about
+BLOCK_SHINGLES = 4 << 20  # shingles of one part of a group, about
+BROADCAST_ROWS = 500_000  # longer lists of documents are joined by a shuffle
 
 _U = np.uint64
 _PIECE = 4096
@@ -134,41 +136,66 @@ def _rare_tokens(docs: DataFrame, counts: np.ndarray, words: int, percent: int)
     return docs.where("id is not null").mapInArrow(run, schema)
 
 
-def _similar(words: int, percent: int) -> Column:
-    @F.arrow_udf(BooleanType())
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = np.zeros(len(a), bool)
-        for k, (x, y) in enumerate(zip(_sets(a, words), _sets(b, words), strict=True)):
-            both = np.sort(np.concatenate([x, y]), kind="stable")
-            shared = int((both[1:] == both[:-1]).sum())
-            out[k] = shared > 0 and 100 * shared >= percent * (len(both) - shared)
-        return pa.array(out)
+class _TokenUnion:
+    """One row of the matrix: the shingles of a group, each with the members that have it."""
 
-    return similar("text_a", "text_b")
+    def __init__(self, members: list[tuple[object, np.ndarray]]) -> None:
+        self.ids = [i for i, _ in members]
+        self.sizes = np.array([len(s) for _, s in members])
+        tokens, owner = np.concatenate([s for _, s in members]), np.repeat(np.arange(len(members)), self.sizes)
+        order = np.argsort(tokens, kind="stable")
+        self.tokens, self.owner = tokens[order], owner[order]
 
+    def linked(self, own: object, s: np.ndarray, percent: int) -> object | None:
+        """A member other than ``own`` that a set links with, if any."""
+        lo, hi = np.searchsorted(self.tokens, s, "left"), np.searchsorted(self.tokens, s, "right")
+        if 100 * int((hi > lo).sum()) < percent * len(s):
+            return None  # the whole group holds too little of the set, so it stays closed
+        n = hi - lo
+        at = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
+        shared = np.bincount(self.owner[at], minlength=len(self.ids))
+        close = np.flatnonzero((shared > 0) & (100 * shared >= percent * (len(s) + self.sizes - shared)))
+        return next((self.ids[k] for k in close if self.ids[k] != own), None)
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts link."""
-    a = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").where(_similar(words, percent)).select("a", "b")
 
+def _links(docs: DataFrame, asks: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each document (id) and group (other) of ``asks`` one link (a, b) with a member, if there is any.
 
-def _tokens(texts: DataFrame, words: int) -> DataFrame:
-    """One row for every shingle of every text."""
-    schema = StructType([texts.schema["id"], StructField("n", LongType()), StructField("token", LongType())])
+    ``members`` has the documents of the groups with their set sizes (id, other, n). Large groups and
+    those that many ask about are split into blocks, so each task holds a bounded part of the matrix.
+    """
+    grid = (asks.groupBy("other").agg(F.ceil(F.count("id") / BLOCK_ASKING).alias("askers"))
+            .join(members.groupBy("other").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts")), "other"))
+    own = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    block = ["other", "asker", "part"]
+    placed = materialize(
+        asks.join(grid, "other").select("id", "other", own("askers").alias("asker"), every("parts").alias("part"),
+                                        F.lit(True).alias("asks"))
+        .union(members.join(grid, "other").select("id", "other", every("askers"), own("parts"), F.lit(False))), "placed")
+    placed = F.broadcast(placed) if placed.count() <= BROADCAST_ROWS else placed
+    rows = docs.join(placed, "id").repartition(*block).sortWithinPartitions(*block, "asks")
+    schema = StructType([StructField(c, docs.schema["id"].dataType) for c in "ab"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, group, union = None, [], None
         for b in batches:
-            for i, j in slices(b["text"], 1 << 20):
-                sets = list(_sets(b["text"][i:j], words))
-                sizes = [len(s) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [b["id"][i:j].take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
-                     pa.array(np.repeat(sizes, sizes).astype(np.int64)), _signed(np.concatenate(sets))],
-                    names=schema.names)
-
-    return texts.mapInArrow(run, schema)
+            found = []
+            keys = zip(*(b[c].to_pylist() for c in block))
+            for key, own_id, asking, s in zip(keys, b["id"].to_pylist(), b["asks"].to_pylist(), _sets(b["text"], words)):
+                if key != here:
+                    here, group, union = key, [], None
+                if not asking:
+                    group.append((own_id, s))
+                elif group:
+                    union = union or _TokenUnion(group)
+                    member = union.linked(own_id, s, percent)
+                    if member is not None:
+                        found.append((own_id, member))
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], b["id"].type) for k in (0, 1)],
+                                             names=schema.names)
+
+    return rows.mapInArrow(run, schema)
 
 
 def _may_link(n: str, at: str, least: str, most: str, left: str, percent: int) -> Column:
@@ -182,16 +209,6 @@ def _may_link(n: str, at: str, least: str, most: str, left: str, percent: int) -
             & ((100 + percent) * F.least(n - at, left) >= percent * (n + least)))
 
 
-def _pair(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
-def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents (id, text) of the ids, written once for several joins."""
-    ids = materialize(ids.distinct(), "ids")
-    return materialize(docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi"), "texts")
-
-
 def _meetings(rare: DataFrame, percent: int) -> DataFrame:
     """Shingles in which documents meet that may link, each with the document for others to compare with.
 
@@ -207,8 +224,8 @@ def _meetings(rare: DataFrame, percent: int) -> DataFrame:
         "token", "share", "id", "n", "at", "hub")
 
 
-def _hub_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Each document with those it is to be compared with first."""
+def _first_asks(shared: DataFrame, percent: int) -> DataFrame:
+    """Each document (id) with those (other, of size m) that it is to be compared with first."""
     hub = shared.select("id", "n", "at", F.col("hub.id").alias("other"), F.col("hub.n").alias("m"),
                         (F.col("hub.n") - F.col("hub.at")).alias("left"))
     spread = shared.where("share > 0").select("token", "hub").distinct()
@@ -217,12 +234,13 @@ def _hub_pairs(shared: DataFrame, percent: int) -> DataFrame:
         F.col("hub.id").alias("id"), F.col("hub.n").alias("n"), F.col("hub.at").alias("at"),
         F.col("top.id").alias("other"), F.col("top.n").alias("m"), (F.col("top.n") - F.col("top.at")).alias("left"))
     return hub.union(above).where((F.col("id") != F.col("other")) & _may_link("n", "at", "m", "m", "left", percent)
-                                  ).select(*_pair("id", "other")).distinct()
+                                  ).groupBy(F.least("id", "other"), F.greatest("id", "other")).agg(
+        F.min(F.struct("other", "id", "m")).alias("p")).select("p.id", "p.other", "p.m")
 
 
-def _open_groups(docs: DataFrame, shared: DataFrame, groups: DataFrame, checked: DataFrame,
-                 words: int, percent: int) -> DataFrame:
-    """Links between documents of different groups, from groups that the matrix lets open."""
+def _more_links(docs: DataFrame, shared: DataFrame, groups: DataFrame, asked: DataFrame,
+                words: int, percent: int) -> DataFrame:
+    """Links between documents of different groups that still meet in a shingle."""
     size = groups.groupBy("component").agg(F.count("node").alias("size"))
     member = groups.join(size, "component").select(F.col("node").alias("id"), F.col("component").alias("g"), "size")
     placed = shared.drop("share", "hub").join(member, "id", "left").select(
@@ -233,28 +251,15 @@ def _open_groups(docs: DataFrame, shared: DataFrame, groups: DataFrame, checked:
     # The document of the smaller group asks, so that no large group is asked about member by member.
     held = placed.groupBy("token", F.col("g").alias("other"), F.col("size").alias("other_size")).agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("at")).alias("left"))
-    asks = materialize(
-        placed.join(held, "token")
-        .where((F.struct("size", "g") < F.struct("other_size", "other"))
-               & _may_link("n", "at", "least", "most", "left", percent))
-        .select("id", "n", "other", "other_size").distinct(), "questions")
-    alone = asks.where("other_size = 1").select(*_pair("id", "other")).distinct()  # its own union of shingles
-
-    asks = asks.where("other_size > 1")
-    members = placed.select("id", F.col("g").alias("other")).distinct().join(
-        asks.select("other").distinct(), "other", "left_semi")
-    texts = _texts(docs, alone.select(F.col("a").alias("id")).union(alone.select("b")).union(asks.select("id")).union(members.select("id")))
-    matrix = (_tokens(texts.join(members.select("id").distinct(), "id", "left_semi"), words)
-              .join(members, "id").select("other", "token").distinct())
-    asked = _tokens(texts.join(asks.select("id").distinct(), "id", "left_semi"), words)
-    opened = (asks.select("id", "other").join(asked, "id").join(matrix, ["other", "token"])
-              .groupBy("id", "other", "n").agg(F.count("token").alias("held"))
-              .where(100 * F.col("held") >= percent * F.col("n")).select("id", "other").distinct())
-    inside = placed.select("token", F.col("id").alias("member"), F.col("g").alias("other"), F.col("n").alias("m"),
-                           (F.col("n") - F.col("at")).alias("left"))
-    pairs = (placed.select("token", "id", "n", "at").join(opened, "id").join(inside, ["token", "other"])
-             .where(_may_link("n", "at", "m", "m", "left", percent)).select(*_pair("id", "member")))
-    return _verified(pairs.union(alone).distinct().join(checked, ["a", "b"], "left_anti"), texts, words, percent)
+    asks = (placed.join(held, "token")
+            .where((F.struct("size", "g") < F.struct("other_size", "other"))
+                   & _may_link("n", "at", "least", "most", "left", percent))
+            .select("id", "other", F.when(F.col("other_size") == 1, F.col("other")).alias("alone")).distinct())
+    # Two single documents that were compared before need no second look.
+    before = asked.select("id", F.col("other").alias("alone")).union(asked.select("other", "id"))
+    asks = materialize(asks.join(before, ["id", "alone"], "left_anti").select("id", "other"), "questions")
+    members = placed.groupBy("id", F.col("g").alias("other")).agg(F.max("n").alias("n"))
+    return _links(docs, asks, members, words, percent)
 
 
 def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -278,10 +283,10 @@ def near_copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     rare = _rare_tokens(docs, _bucket_counts(profile), words, percent)
     shared = materialize(_meetings(rare, percent), "shared")
-    pairs = materialize(_hub_pairs(shared, percent), "pairs")
-    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    groups = materialize(components(_verified(pairs, texts, words, percent).union(copies)), "groups")
-    more = materialize(_open_groups(docs, shared, groups, pairs, words, percent), "more-links")
+    asks = materialize(_first_asks(shared, percent), "first-questions")
+    single = asks.select(F.col("other").alias("id"), "other", F.col("m").alias("n")).distinct()
+    groups = materialize(components(_links(docs, asks, single, words, percent).union(copies)), "groups")
+    more = materialize(_more_links(docs, shared, groups, asks, words, percent), "more-links")
     group = groups.select(F.col("node").alias("a"), F.col("component").alias("ga"))
     between = (more.join(group, "a", "left").join(group.toDF("b", "gb"), "b", "left")
                .select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b")))
