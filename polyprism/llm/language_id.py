@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StringType, StructField, StructType
 
 from polyprism.llm.samples import fold, sample_per_label
 from polyprism.llm.words import Texts, slices, texts_of
@@ -59,12 +59,14 @@ def _has_letter(t: Texts) -> np.ndarray:
 
 
 class Centroids:
-    """Clustered centroids of every label of a sample."""
+    """Clustered centroids of every label of a sample; its ``counts`` are turned into vectors in place."""
 
     def __init__(self, counts: np.ndarray, labels: np.ndarray) -> None:
         present = (counts > 0).sum(0)
         self.rarity = np.where(present > 0, np.log((1 + len(counts)) / (1 + present)) + 0.1, 0).astype(np.float32)
-        vectors = _scaled(np.log1p(counts) * self.rarity)
+        vectors = np.log1p(counts, out=counts)
+        vectors *= self.rarity
+        vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
         names, centres, floors = [], [], []
         for name in np.unique(labels):
             own = vectors[labels == name]
@@ -94,16 +96,25 @@ class Centroids:
         return self.names[best], score.astype(float), score >= self.floors[best]
 
 
-@F.arrow_udf(ArrayType(FloatType()))
-def _count_vector(texts: pa.Array) -> pa.Array:
-    rows = np.concatenate([_counts(texts_of(texts[i:i + 256])) for i in range(0, len(texts), 256)])
-    return pa.array(list(rows), pa.list_(pa.float32()))
+@F.arrow_udf(BinaryType())
+def _run_counts(texts: pa.Array) -> pa.Array:
+    """The runs that each text has and how often, as two rows of 32-bit numbers."""
+    out = []
+    for i in range(0, len(texts), 256):
+        for row in _counts(texts_of(texts[i:i + 256])):
+            at = np.flatnonzero(row)
+            out.append(np.stack([at, row[at]]).astype(np.uint32).tobytes())
+    return pa.array(out, pa.binary())
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS) -> Centroids | None:
     """Centroids from at most ``most`` documents of each label; None without labelled documents."""
-    sample = sample_per_label(docs, labels, most).select("label", _count_vector("text").alias("counts")).toPandas()
-    return Centroids(np.stack(sample["counts"]), sample["label"].to_numpy()) if len(sample) else None
+    sample = sample_per_label(docs, labels, most).select("label", _run_counts("text").alias("runs")).toPandas()
+    counts = np.zeros((len(sample), 1 << BITS), np.float32)
+    for row, runs in zip(counts, sample["runs"]):
+        at, n = np.frombuffer(runs, np.uint32).reshape(2, -1)
+        row[at] = n
+    return Centroids(counts, sample["label"].to_numpy()) if len(sample) else None
 
 
 def add_language(docs: DataFrame, model: Centroids | None, text: str = "text", into: str = "language") -> DataFrame:
