@@ -41,14 +41,20 @@ _U = np.uint64
 _PIECE = 4096
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of little text, so that what is made from one stays small."""
+    for b in batches:
+        for i, j in slices(b["text"]):
+            yield b.slice(i, j - i)
+
+
 def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The shingle set of every text, with A-Z read as a-z."""
-    for i, j in slices(column):
-        t = texts_of(column[i:j])
-        starts, ends, first = word_spans(t)
-        hashes = span_hashes(t.data, starts, ends, fold_case=True)
-        for k in range(len(t)):
-            yield shingle_set(hashes[first[k]:first[k + 1]], words)
+    t = texts_of(column)
+    starts, ends, first = word_spans(t)
+    hashes = span_hashes(t.data, starts, ends, fold_case=True)
+    for k in range(len(t)):
+        yield shingle_set(hashes[first[k]:first[k + 1]], words)
 
 
 def _bucket(tokens: np.ndarray) -> np.ndarray:
@@ -67,7 +73,7 @@ def _profile(docs: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, kind = np.zeros(1 << BUCKET_BITS, np.int64), None
-        for b in batches:
+        for b in _parts(batches):
             kind, rows = b["id"].type, np.zeros((len(b), 3), _U)
             for k, s in enumerate(_sets(b["text"], words)):
                 rows[k] = len(s), s.sum(), mix(s * _U(3)).sum()
@@ -111,7 +117,7 @@ def _rare_tokens(docs: DataFrame, counts: np.ndarray, words: int, percent: int)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # a fingerprint for each text of this task: equal sets need to be sent once
-        for b in batches:
+        for b in _parts(batches):
             rows, sizes, tokens, places, shares = [], [], [], [], []
             for k, s in enumerate(_sets(b["text"], words)):
                 mark = (len(s), int(s.sum()))
@@ -179,7 +185,7 @@ def _links(docs: DataFrame, asks: DataFrame, members: DataFrame, words: int, per
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, group, union = None, [], None
-        for b in batches:
+        for b in _parts(batches):
             found = []
             keys = zip(*(b[c].to_pylist() for c in block))
             for key, own_id, asking, s in zip(keys, b["id"].to_pylist(), b["asks"].to_pylist(), _sets(b["text"], words)):

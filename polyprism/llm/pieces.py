@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -215,16 +216,14 @@ def add_pieces(docs: DataFrame, model_path: str, text: str = "text", into: str =
     name = os.path.basename(model_path)
 
     @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
-    def encoded(texts: pa.Array) -> pa.Array:
-        model, ids, decoded, ends = _model(name), [np.empty(0, np.int64)], [], [np.zeros(1, np.int64)]
-        for i, j in slices(texts, 4 << 20):
-            part, at = model.encode(texts[i:j])
-            ids.append(part)
-            ends.append(at[1:] + ends[-1][-1])
-            decoded += model.decode(part, at)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)),
-                                         pa.array(np.concatenate(ids).astype(np.int32)))
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], names=["ids", "decoded"])
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = _model(name)
+        for texts in batches:
+            for i, j in slices(texts):
+                ids, at = model.encode(texts[i:j])
+                lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                yield pa.StructArray.from_arrays([lists, pa.array(model.decode(ids, at), pa.string())],
+                                                 names=["ids", "decoded"])
 
     return docs.withColumn(into, encoded.asNondeterministic()(F.col(text)))
 

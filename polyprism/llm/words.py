@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 SPACES = bytes([0x20, 9, 10, 11, 12, 13])
 SHINGLE_WORDS = 5
 
-_SLICE = 1 << 20  # bytes hashed at a time
+_SLICE = 1 << 18  # bytes hashed at a time
 _U = np.uint64
 _is_word = np.ones(256, bool)
 _is_word[list(SPACES)] = False
@@ -156,7 +156,7 @@ def char_lengths(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return ends - starts - (np.searchsorted(more, ends) - np.searchsorted(more, starts))
 
 
-def slices(column: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of a string column of at most ``most_bytes`` of text, or of one longer text."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
