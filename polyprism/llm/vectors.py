@@ -3,10 +3,11 @@
 A bounded sample fits coarse centroids and, for their residuals, one small code
 book per subspace. Every vector is then filed under its nearest centroid with
 the codes of its residual and the exact length of what the codes miss. A
-vector looks only into lists that can hold a neighbour. There a table of inner
-products rates all members from their codes, and members that the missing
-length leaves possible are compared exactly, in double precision. Both bounds
-are exact, so no link is lost.
+vector looks into every list whose cell comes within a margin of it. There a
+table of inner products rates all members from their codes, and members that
+the missing length leaves possible are compared exactly, in double precision.
+Inside the lists looked into, no link is lost. The margin decides how many
+neighbours across a border are found; see ``MARGIN``.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ MOST_LISTS = 1024
 LIST_VECTORS = 500  # aimed at per list while there are fewer lists than that
 SUBSPACES = 8
 CODES = 64
+# How far beyond a cell's border neighbours are looked for, in standard deviations of what a step of
+# random direction to a neighbour of the least cosine covers towards the border. The square root of
+# the number of dimensions, or more, finds every link, at the cost of looking into nearly all lists.
+MARGIN = 3.0
 BLOCK_VECTORS = 4096  # most vectors on either side of one comparison task, about
 
 _SLACK = 1e-5  # more than single precision can shift a rating
@@ -72,14 +77,14 @@ class Codec:
             rest[:, p] -= b[codes[:, m]]
         return at, codes, np.linalg.norm(rest, axis=1)
 
-    def probes(self, units: np.ndarray, cosine: float) -> np.ndarray:
-        """True for each vector and list that can hold a vector of at least that cosine.
+    def probes(self, units: np.ndarray, cosine: float, margin: float = MARGIN) -> np.ndarray:
+        """True for each vector and list to look into for vectors of at least that cosine.
 
         A neighbour lies within ``reach`` of the vector, and in a list's cell
         only if it is no nearer to the vector's own centroid. The distance
         between the vector and the plane between both cells decides.
         """
-        reach = np.sqrt(max(0.0, 2 - 2 * cosine))
+        reach = np.sqrt(max(0.0, 2 - 2 * cosine)) * min(1.0, margin / np.sqrt(units.shape[1]))
         far = (self.coarse ** 2).sum(1) - 2 * units @ self.coarse.T
         own = np.argmin(far, axis=1)
         apart = np.sqrt(np.maximum(0, ((self.coarse[:, None] - self.coarse[None]) ** 2).sum(2)))
@@ -97,7 +102,7 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist() if isinstance(column, pa.Array) else column), np.float64)
 
 
-def _index(vectors: DataFrame, codec: Codec, cosine: float) -> DataFrame:
+def _index(vectors: DataFrame, codec: Codec, cosine: float, margin: float) -> DataFrame:
     """List, codes, missing length and lists to probe for every vector."""
     kind = vectors.schema["id"].dataType.simpleString()
 
@@ -108,7 +113,7 @@ def _index(vectors: DataFrame, codec: Codec, cosine: float) -> DataFrame:
             flat = b["embedding"].flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             units = _unit(flat.reshape(len(b), -1))
             at, codes, missed = codec.encode(units)
-            probes = [np.flatnonzero(row).astype(np.int32) for row in codec.probes(units, cosine)]
+            probes = [np.flatnonzero(row).astype(np.int32) for row in codec.probes(units, cosine, margin)]
             yield pa.RecordBatch.from_arrays(
                 [b["id"], b["copies"], pa.array([u.tobytes() for u in units]), pa.array(at.astype(np.int32)),
                  pa.array([c.tobytes() for c in codes]), pa.array(missed), pa.array(probes, pa.list_(pa.int32()))],
@@ -168,12 +173,14 @@ def _compare(codec: Codec, cosine: float, kind: str):
 
 
 def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
-                 cosine: float = COSINE) -> DataFrame:
+                 cosine: float = COSINE, margin: float = MARGIN) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
 
     Two vectors link when their cosine is at least ``cosine``. ``n_links``
     counts the other vectors that one links with directly, ``component_id`` is
     the smallest id that links reach, and ``kept`` marks the vector of that id.
+    A wider ``margin`` finds more of the links between lists, as said at ``MARGIN``;
+    one that only one of both vectors finds counts for that one.
 
     A vector that is null, empty, zero or holds a null or non-finite component
     links with nothing, and so does one of another length than the most common
@@ -197,8 +204,8 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     if len(sample):
         lists = min(MOST_LISTS, len(sample), max(1, distinct.count() // LIST_VECTORS))
         codec = Codec(_unit(np.stack(sample["embedding"])), lists)
-        index = materialize(_index(distinct.select(F.col("first").alias("id"), "copies", "embedding"), codec, cosine),
-                            "index")
+        index = materialize(_index(distinct.select(F.col("first").alias("id"), "copies", "embedding"), codec, cosine,
+                                   margin), "index")
         asking = index.select("id", "unit", F.explode("probes").alias("list"))
 
         def blocks(table: DataFrame, name: str) -> DataFrame:

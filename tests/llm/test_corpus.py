@@ -64,6 +64,20 @@ def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
     assert vectors.near_vectors(table.where("vec_id < 0")).count() == 0
 
 
+def test_near_vectors_across_lists(spark):
+    """Neighbours barely close enough, over several lists: all are found with the widest margin, nearly all by default."""
+    r = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(r.normal(size=(1500, 64)))
+    x = np.concatenate([base, unit(base + r.normal(size=base.shape) * 0.45 / 8)])
+    near = unit(x) @ unit(x).T >= vectors.COSINE
+    links = near.sum() - len(x)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    total = lambda margin: vectors.near_vectors(table, margin=margin).agg({"n_links": "sum"}).head()[0]
+    assert links > 1000 and total(8.0) == links
+    assert 0.98 * links <= total(vectors.MARGIN) <= links
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     out = corpus_pipeline.run(spark, tiny).toPandas()
