@@ -23,7 +23,8 @@ from polyprism.llm.samples import fold
 from polyprism.llm.words import slices, span_hashes, texts_of, word_spans
 from polyprism.session import scratch_path
 
-_TOGETHER = 32 << 20  # bytes of text counted or scored at a time
+_COUNTED = 32 << 20  # bytes of text counted at a time; more of them means fewer counts to send
+_SCORED = 4 << 20  # bytes of text scored at a time
 _U = np.uint64
 _END = 1  # stands for a text's end; hashes of words are even
 _START = (1 << 31) - 1  # the word number of what comes before a text
@@ -175,7 +176,7 @@ def _mounted(path: str) -> str:
 def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for i, j in slices(b["text"], _TOGETHER):
+            for i, j in slices(b["text"], _COUNTED):
                 words, n = np.unique(_tokens(b["text"][i:j])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["key", "n"])
 
@@ -185,7 +186,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 def _pair_counts(docs: DataFrame, model: NgramModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for i, j in slices(b["text"], _TOGETHER):
+            for i, j in slices(b["text"], _COUNTED):
                 keys, n = np.unique(model.pair_keys(*_tokens(b["text"][i:j]))[2], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(model.pair_shard(keys).astype(np.int32)), pa.array(keys), pa.array(n)],
@@ -289,7 +290,7 @@ def scored(model: NgramModel, text: str = "text") -> Column:
     """
     @F.arrow_udf(_SCORES)
     def score(texts: pa.Array) -> pa.Array:
-        rows = np.concatenate([np.zeros((0, 4)), *(model.score(texts[i:j]) for i, j in slices(texts, _TOGETHER))])
+        rows = np.concatenate([np.zeros((0, 4)), *(model.score(texts[i:j]) for i, j in slices(texts, _SCORED))])
         return pa.StructArray.from_arrays([pa.array(rows[:, 0].astype(np.int64)), pa.array(rows[:, 1].astype(np.int64)),
                                            pa.array(rows[:, 2].copy()), pa.array(rows[:, 3].copy())], names=_SCORES.names)
 
