@@ -1,21 +1,28 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
-Each source is cut into blocks. Its weight gives every block a window: the
-slot from which it may go and the slot by which it must. Of the blocks that
-may go, the one with the earliest deadline takes the slot. At any slot, every
-source that has not run out is then less than one block away from its share.
+Each source is cut into blocks of equally many rows. Its weight gives every
+block a window: the slot from which it may go and the slot by which it must. Of
+the blocks that may go, the one with the earliest deadline takes the slot. At any
+slot, every source that has not run out is then less than one block away from its share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import heapq
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from polyprism.session import materialize
 
 BLOCK_ROWS = 64
-CYCLE = 1000  # slots after which the order of sources repeats, about; the grain of the weights
 TEMPER = 0.7  # power that turns a source's size into its default weight
+PARTS = 4096  # by hash, in which the rows of a source are numbered side by side
+SLICE = 1_000_000  # blocks of the timetable held in memory at a time
 
 
 def tempered_weights(sizes: DataFrame, power: float = TEMPER) -> DataFrame:
@@ -23,71 +30,81 @@ def tempered_weights(sizes: DataFrame, power: float = TEMPER) -> DataFrame:
     return sizes.select("source", F.pow("rows", F.lit(power)).alias("weight"))
 
 
-def _earliest_deadlines(turns: Column, cycle: Column) -> Column:
-    """Which source, by its place in ``turns``, takes each slot of one cycle.
+def turns(blocks: Sequence[int], weights: Sequence[float]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Place of the source, block, release, deadline and slot of every block, in the order of slots.
 
-    ``turns`` has the number of blocks that each source sends in a cycle.
+    Source ``i`` has ``blocks[i]`` blocks. Windows are exact fractions, as rounded ones drift from the weights.
     """
-    def step(state: Column, slot: Column) -> Column:
-        window = F.transform(state.sent, lambda n, i: F.struct(
-            F.when(F.floor(n * cycle / turns[i]) <= slot, F.ceil((n + 1) * cycle / turns[i])).alias("deadline"),
-            i.alias("source")))
-        first = F.array_min(F.filter(window, lambda w: w.deadline.isNotNull()))["source"]
-        return F.transform(F.array(first), lambda s: F.struct(
-            F.transform(state.sent, lambda n, i: n + F.when(i == s, 1).otherwise(0)).alias("sent"),
-            F.concat(state.order, F.array(s)).alias("order")))[0]
-
-    start = F.struct(F.transform(turns, lambda _: F.lit(0)).alias("sent"),
-                     F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), (cycle - 1).cast("int")), start, step, lambda s: s.order)
-
-
-def _timetable(weights: DataFrame, cycle: int) -> DataFrame:
-    """One row for each slot of a cycle: the source, and which of its blocks of the cycle goes there."""
-    total = weights.agg(F.sum("weight").alias("total"))
-    turns = weights.join(F.broadcast(total)).select(
-        "source", F.greatest(F.lit(1), F.round(F.col("weight") / F.col("total") * cycle)).cast("int").alias("turns"))
-    row = turns.agg(F.array_sort(F.collect_list(F.struct("source", "turns"))).alias("s")).where(F.size("s") > 0)
-    row = row.withColumn("cycle", F.aggregate("s", F.lit(0), lambda n, s: n + s.turns))
-    slots = row.select("s", "cycle", F.posexplode(_earliest_deadlines(F.col("s.turns"), F.col("cycle"))).alias("at", "i"))
-    slots = slots.select("cycle", "at", F.col("s")[F.col("i")]["source"].alias("source"),
-                         F.col("s")[F.col("i")]["turns"].alias("turns"))
-    turn = F.row_number().over(Window.partitionBy("source").orderBy("at")) - 1
-    return slots.withColumn("turn", turn)
+    total = sum(map(Fraction, weights))
+    gaps = [(total / Fraction(w)).as_integer_ratio() for w in weights]  # slots from one block of a source to the next
+    waiting, ready, slot = [(0, i, 0) for i, n in enumerate(blocks) if n], [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, i, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * gaps[i][0] // gaps[i][1]), i, block, release))
+        deadline, i, block, release = heapq.heappop(ready)
+        yield i, block, release, deadline, slot
+        if block + 1 < blocks[i]:
+            heapq.heappush(waiting, ((block + 1) * gaps[i][0] // gaps[i][1], i, block + 1))
+        slot += 1
+
+
+def _timetable(sizes: DataFrame, weights: DataFrame, block_rows: int) -> DataFrame:
+    """``_source``, ``block``, ``release``, ``deadline`` and ``slot`` of every block of the sources in ``sizes``."""
+    spark, names = sizes.sparkSession, ["_source", "block", "release", "deadline", "slot"]
+    weight = {r["source"]: r["weight"] for r in weights.select("source", "weight").collect()}
+    known = [(r["_source"], -(-r["rows"] // block_rows), weight.get(r["source"])) for r in sizes.collect()]
+    if not all(w is not None and w > 0 for _, _, w in known):
+        raise ValueError("every source needs a positive weight")
+    table = spark.range(0).select(*[F.col("id").alias(n) for n in names])
+    for some in batched(turns([n for _, n, _ in known], [w for _, _, w in known]), SLICE):
+        places, *rest = zip(*some)
+        columns = [[known[i][0] for i in places], *rest]
+        table = table.unionAll(materialize(
+            spark.createDataFrame(pa.table([pa.array(c, pa.int64()) for c in columns], names=names)), "timetable"))
+    return table
 
 
 def schedule(docs: DataFrame, weights: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text",
-             source: str = "source", block_rows: int = BLOCK_ROWS, cycle: int = CYCLE) -> DataFrame:
+             source: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``mix``: a struct of ``block``, ``release``, ``deadline`` and ``slot``, for every row of ``docs``.
 
     Rows in the order of ``mix.slot`` follow ``weights`` (source, weight), by default the tempered
     sizes of the sources, until a source runs out; after that the others keep their shares among
-    themselves. A source sends one block at least in each cycle. A hash of id and text deals a
-    source's rows into blocks of about ``block_rows``, so no source needs to be gathered or sorted.
+    themselves. A source's rows are numbered in the order of a hash of id and text, and every
+    ``block_rows`` of them make a block; only the last block of a source may have fewer.
 
     Sources are a list of names that fits in memory. Rows without a source form one of their own.
     Every row stays, and so do all columns; one already named ``mix`` is replaced. Sources without
     a positive weight raise an error.
     """
-    sizes = materialize(docs.groupBy(F.col(source).alias("source")).agg(F.count(F.lit(1)).alias("rows")), "sources")
-    weights = tempered_weights(sizes) if weights is None else weights
-    sizes = sizes.select("source", F.ceil(F.col("rows") / block_rows).alias("blocks"))
-    known = sizes.join(weights.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")), "left")
-    sound = F.when(F.col("weight") > 0, F.col("weight")).otherwise(
-        F.raise_error(F.lit("every source needs a positive weight")))
-    slots = _timetable(known.select("source", sound.alias("weight")), cycle)
-    share = slots.groupBy("source", "turns", "cycle").agg(F.array_sort(F.collect_list(F.struct("turn", "at"))).alias("at"))
-    plan = share.join(sizes.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
-        F.struct("name", "blocks", "turns", "cycle", F.col("at.at").alias("at")).alias("_plan"))
-    block = F.pmod(F.xxhash64(doc_id, text), F.col("_plan.blocks"))
-    p = F.col("_plan")
-    # One row for each source, with as many numbers in all as a cycle has slots.
-    dealt = docs.join(F.broadcast(plan), docs[source].eqNullSafe(F.col("_plan.name"))).withColumn("_block", block)
-    b = F.col("_block")
-    mix = F.struct(b.alias("block"), F.floor(b * p.cycle / p.turns).alias("release"),
-                   F.ceil((b + 1) * p.cycle / p.turns).alias("deadline"),
-                   (F.floor(b / p.turns) * p.cycle + p.at[(b % p.turns).cast("int")]).alias("slot"))
-    return dealt.withColumn("mix", mix).drop("_plan", "_block")
+    order = F.xxhash64(doc_id, text)
+    part = F.pmod(order, F.lit(PARTS))
+    parts = materialize(docs.groupBy(F.col(source).alias("source"), part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("rows")), "parts")
+    sizes = materialize(parts.groupBy("source").agg(F.sum("rows").alias("rows")).withColumn(
+        "_source", F.monotonically_increasing_id()), "sources")
+    timetable = _timetable(sizes, tempered_weights(sizes) if weights is None else weights, block_rows)
+
+    # Each part of a source gets the number of its first row and the blocks that its rows fall into.
+    names = F.broadcast(sizes.select(F.col("source").alias("_name"), "_source"))
+    earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    first = parts.join(names, F.col("source").eqNullSafe(F.col("_name"))).select(
+        "_source", "_part", "rows", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_before"))
+    block_of = lambda number: F.floor(number / block_rows)
+    first = first.withColumn("block", F.explode(F.sequence(
+        block_of(F.col("_before")), block_of(F.col("_before") + F.col("rows") - 1))))
+    first = first.join(timetable, ["_source", "block"]).groupBy("_source", "_part", "_before").agg(
+        F.array_sort(F.collect_list(F.struct("block", "release", "deadline", "slot"))).alias("_blocks"))
+
+    own = F.row_number().over(Window.partitionBy("_source", "_part").orderBy("_order", doc_id)) - 1
+    dealt = (docs.withColumns({"_order": order, "_part": part}).join(names, F.col(source).eqNullSafe(F.col("_name")))
+             .withColumn("_own", own).join(first, ["_source", "_part"]))
+    at = block_of(F.col("_before") + F.col("_own")) - block_of(F.col("_before"))
+    mixed = dealt.withColumn("mix", F.col("_blocks")[at.cast("int")])
+    return mixed.select(*[c for c in docs.columns if c != "mix"], "mix")
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:

@@ -24,19 +24,36 @@ def test_shards_grow_by_taking_rows_only_into_the_new_one(spark):
 
 
 def test_every_stretch_of_the_mix_is_within_a_block_of_the_weights(spark):
-    weights = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 0.7), (None, 1.3)], "source string, weight double")
-    slots = mixing._timetable(weights, 100).orderBy("at").toPandas()
-    cycle = int(slots["cycle"][0])
-    assert slots["at"].tolist() == list(range(cycle))
-    for _, own in slots.groupby("source", dropna=False):
-        sent = np.cumsum(np.isin(np.arange(cycle), own["at"]))
-        assert np.abs(sent - np.arange(1, cycle + 1) * own["turns"].iloc[0] / cycle).max() < 1
+    weights = [5.0, 3.0, 0.7, 1.3, 0.0021]
+    slots = list(mixing.turns([4000, 2500, 560, 1100, 3], weights))
+    assert all(release <= slot < deadline for _, _, release, deadline, slot in slots)
+    assert len({s[-1] for s in slots}) == len(slots) == 8163
+    source = np.array([s[0] for s in slots[:7500]])  # no source but the last has run out by then
+    assert slots[7499][-1] == 7499
+    for i, weight in enumerate(weights):
+        sent = np.cumsum(source == i)
+        assert np.abs(sent - np.arange(1, 7501) * weight / sum(weights)).max() < 1
+    table = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 0.7), (None, 1.3)], "source string, weight double")
     docs = spark.createDataFrame([(i, None if i % 9 else "t", ["a", "b", "c", None][i % 4], i) for i in range(400)],
                                  "doc_id long, text string, source string, slot long")
-    mixed = mixing.schedule(docs, weights, block_rows=5)
+    mixed = mixing.schedule(docs, table, block_rows=5)
     assert mixed.drop("mix").exceptAll(docs).isEmpty() and mixed.count() == 400
     assert mixed.where("mix.slot < mix.release or mix.slot >= mix.deadline").isEmpty()
     assert mixing.in_mixed_order(docs.where("doc_id < 0")).isEmpty()
+    with pytest.raises(ValueError):
+        mixing.schedule(docs, table.where("source = 'a'"))
+
+
+def test_rows_of_the_mix_stay_within_a_block_of_the_weights(spark):
+    """Counted in rows, not in blocks, and far into large sources."""
+    docs = spark.range(60_000).selectExpr("id as doc_id", "'t' as text", "if(id % 3 = 0, 'a', 'b') as source")
+    weights = spark.createDataFrame([("a", 1.0), ("b", 1.9987)], "source string, weight double")
+    rows = mixing.schedule(docs, weights).groupBy("mix.slot", "source").count().orderBy("slot").toPandas()
+    rows = rows[rows["slot"] < 900]
+    for source, weight in (("a", 1.0), ("b", 1.9987)):
+        sent = rows["count"].where(rows["source"] == source, 0).cumsum()
+        share = (rows["slot"] + 1) * mixing.BLOCK_ROWS * weight / 2.9987
+        assert (sent - share).abs().max() < mixing.BLOCK_ROWS
 
 
 def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
