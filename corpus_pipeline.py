@@ -2,7 +2,8 @@
 
 Every stage reads the table that the stage before it wrote. Repetitive and
 toxic documents go, one document of each group of near copies stays, the rest
-is put in an order that mixes the sources evenly and then encoded.
+is put in an order that mixes the sources evenly and then encoded. Sorted by
+``slot``, the result has that order.
 """
 
 from __future__ import annotations
@@ -37,8 +38,13 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return pieces.add_pieces(docs, pieces.model_in()).select("doc_id", "source", "pieces.ids")
+    """Token ids of every document, and its slot in the mix of sources.
+
+    A table of several files is not read in the order it was written in, so the
+    slots are worked out again; the same rows always get the same ones.
+    """
+    return pieces.add_pieces(mixing.schedule(docs), pieces.model_in()).select(
+        "doc_id", "source", "mix.slot", "pieces.ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -100,3 +100,12 @@ def test_pipeline_keeps_clean_documents_once(spark, tiny):
     out = corpus_pipeline.run(spark, tiny).toPandas()
     assert 0.3 * docs.count() < len(out) < docs.count()
     assert out["doc_id"].is_unique and out["ids"].map(len).min() > 0
+    assert (out.groupby("slot")["source"].nunique(dropna=False) == 1).all()
+
+
+def test_tokens_keep_the_mixed_order_when_files_are_read_in_another(spark):
+    docs = spark.range(900).selectExpr("id as doc_id", "concat('text ', id) as text", "if(id % 3 = 0, 'a', 'b') as source")
+    mixed = corpus_pipeline.source_mixing(spark, docs, "")
+    coded = corpus_pipeline.piece_encoding(spark, mixed.repartition(7), "")
+    slots = dict(mixing.schedule(docs).select("doc_id", "mix.slot").collect())
+    assert dict(coded.select("doc_id", "slot").collect()) == slots and len(set(slots.values())) == 15
