@@ -38,7 +38,8 @@ class Lexicon:
     """Terms in a trie, read by an automaton that allows one edit after the first letter."""
 
     def __init__(self, words: dict[str, float], stems: dict[str, float]) -> None:
-        self.children, self.weight, self.stem, self.fuzzy = [{}], [0.0], [False], [False]
+        self.children, self.weight = [{}], [0.0]
+        self.stem, self.fuzzy, self.fuzzy_stem = [False], [False], [False]
         for terms, is_stem in ((words, False), (stems, True)):
             for term, weight in terms.items():
                 node = 0
@@ -49,10 +50,12 @@ class Lexicon:
                         self.weight.append(0.0)
                         self.stem.append(False)
                         self.fuzzy.append(False)
+                        self.fuzzy_stem.append(False)
                     node = self.children[node][c]
                 self.weight[node] = max(self.weight[node], weight)
                 self.stem[node] |= is_stem
                 self.fuzzy[node] |= not is_stem and len(term) >= MISSPELLED_LETTERS
+                self.fuzzy_stem[node] |= is_stem and len(term) >= MISSPELLED_LETTERS
         self.clear()
 
     def clear(self) -> None:
@@ -61,21 +64,33 @@ class Lexicon:
         self.states, self.numbers, self.steps = [start], {start: 0}, {}
 
     def _step(self, state: int, c: str) -> int:
-        """The next state, or the negative place of a stem's node less one once a stem is complete."""
+        """The next state, or the negative place of a stem's node less one once a stem is complete.
+
+        A stem completed with an edit stays in the state as ``(node, 2)``, whatever follows. Its last
+        letter must match, as any word that begins with all but that letter would count otherwise.
+        """
         after = set()
         for node, edits in self.states[state]:
+            if edits == 2:
+                after.add((node, 2))
+                continue
             exact = self.children[node].get(c)
             if exact is not None:
                 if not edits and self.stem[exact]:
                     return -1 - exact
                 after.add((exact, edits))
+                if edits and self.fuzzy_stem[exact]:
+                    after.add((exact, 2))
             if node and not edits:
                 after.add((node, 1))  # a letter too many
                 for d, child in self.children[node].items():
                     if d != c:
                         after.add((child, 1))  # another letter
-                    if c in self.children[child]:
-                        after.add((self.children[child][c], 1))  # a letter missing
+                    last = self.children[child].get(c)
+                    if last is not None:
+                        after.add((last, 1))  # a letter missing
+                        if self.fuzzy_stem[last]:
+                            after.add((last, 2))
         after = frozenset(after)
         if after not in self.numbers:
             self.numbers[after] = len(self.states)
@@ -95,7 +110,7 @@ class Lexicon:
             if not self.states[state]:
                 return 0.0
         found = [self.weight[n] * (MISSPELLED_SHARE if e else 1) for n, e in self.states[state]
-                 if self.weight[n] and (self.fuzzy[n] if e else True)]
+                 if self.weight[n] and (e != 1 or self.fuzzy[n])]
         # The last letter may be missing.
         found += [self.weight[k] * MISSPELLED_SHARE for n, e in self.states[state] if n and not e
                   for k in self.children[n].values() if self.fuzzy[k]]
@@ -167,8 +182,11 @@ def _lexicon(counts: pd.DataFrame, least: float) -> Lexicon:
     for term, stem, n, w in sorted(rows, key=lambda r: (len(r[0]), r[0])):
         if stem and longest.get(term, 0) < 0.8 * n and longer.get(term, 0) < 0.95 * n and not covered(term):
             stems[term] = float(w)
-    kept = sorted(((n, t, w) for t, (n, w) in words.items() if not covered(t)), reverse=True)[:MOST_TERMS]
-    return Lexicon({t: float(w) for _, t, w in kept}, stems)
+    # Words that a beginning covers stay as well: their misspellings may not have that beginning.
+    ranked = sorted((covered(t), -n, t, w) for t, (n, w) in words.items())
+    free = sum(not c for c, *_ in ranked)
+    kept = ranked[:min(free, MOST_TERMS)] + ranked[free:free + MOST_TERMS]
+    return Lexicon({t: float(w) for _, _, t, w in kept}, stems)
 
 
 def _traits(mass: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -96,6 +97,17 @@ def test_lexicon_finds_terms_beginnings_and_misspellings():
     assert mass.tolist() == [4, 4 * toxicity.QUOTED_SHARE, 0, 0] and words.tolist() == [3, 4, 0, 0]
 
 
+def test_misspelled_beginnings_count():
+    lexicon = toxicity.Lexicon({}, {"moron": 4.0, "idio": 3.0})  # made-up lexicon and misspellings
+    assert [lexicon.find(w) for w in ("moronic", "morronic", "moonic", "maronity")] == [4, 2, 2, 2]
+    assert {lexicon.find(w) for w in ("morose", "moro", "idol", "ideotic", "mourning")} == {0}
+    forms = [("idiot", 40), ("idiots", 40), ("idiotic", 40), ("idiocy", 40)]  # one family, no form of which prevails
+    counts = pd.DataFrame([(t, False, n, 0) for t, n in forms] + [("idio", True, 160, 0), ("idiot", True, 120, 0)],
+                          columns=["term", "stem", "toxic", "clean"])
+    family = toxicity._lexicon(counts, 5)
+    assert family.find("idiotism") > family.find("idjots") > 0
+
+
 def test_toxic_texts_score_higher_when_held_out(spark, data_root):
     data = f"{data_root}/sf0.01"
     truth = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "toxic").distinct()
