@@ -22,6 +22,8 @@ from polyprism.session import materialize
 
 SAMPLE_DOCS = 3000  # most documents of each label that lexicon and curve are learned from
 MOST_TERMS = 2000
+LEAST_DOCS = 5  # toxic documents that hold a term
+CHANCE = 1e-4  # a term is left out if its documents would be toxic by chance more often than this, about
 STEM_LETTERS = (4, 8)
 MISSPELLED_LETTERS = 5  # terms of fewer letters must match exactly
 MISSPELLED_SHARE = 0.5
@@ -143,8 +145,12 @@ def weigh(t: Texts, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     return out, np.diff(first)
 
 
-def _terms(sample: DataFrame) -> pd.DataFrame:
-    """Words and word beginnings that nearly only toxic documents of the sample hold."""
+def _terms(sample: DataFrame, share: float) -> pd.DataFrame:
+    """Words and word beginnings that nearly only toxic documents of the sample hold.
+
+    ``share`` of the sample is toxic. The larger it is, the more documents it takes to
+    tell a term from a rare word that happens to stand in toxic ones only.
+    """
     low, high = STEM_LETTERS
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     each = sample.select("label", F.monotonically_increasing_id().alias("doc"), F.explode(words).alias("word")).where(
@@ -156,16 +162,18 @@ def _terms(sample: DataFrame) -> pd.DataFrame:
                      .otherwise(F.array()))
     counts = (each.select("label", "doc", F.explode(parts).alias("p")).groupBy("p", "doc", "label").agg(F.lit(1))
               .groupBy("p").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")))
+    among = F.col("toxic") + F.col("clean")
+    surprise = F.col("toxic") * F.log(F.col("toxic") / (among * share)) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (among * (1 - share)))).otherwise(0)
     return counts.select("p.term", "p.stem", "toxic", "clean").where(
-        "toxic >= 5 and toxic >= 20 * clean").orderBy(F.desc("toxic"), "term", "stem").limit(20 * MOST_TERMS).toPandas()
+        (F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") >= 20 * F.col("clean")) & (surprise >= -np.log(CHANCE))).orderBy(F.desc("toxic"), "term", "stem").limit(20 * MOST_TERMS).toPandas()
 
 
-def _lexicon(counts: pd.DataFrame, least: float) -> Lexicon:
+def _lexicon(counts: pd.DataFrame) -> Lexicon:
     """The shortest list of words and word beginnings that covers what ``counts`` has.
 
     A beginning is taken only where no single word and no longer beginning explains most of it.
     """
-    counts = counts[counts["toxic"] >= least]
     weight = np.log((counts["toxic"] + 0.5) / (counts["clean"] + 0.5))
     rows = list(zip(counts["term"], counts["stem"], counts["toxic"], weight))
     words = {t: (n, w) for t, stem, n, w in rows if not stem}
@@ -226,7 +234,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCS) -> tuple[Le
     """Lexicon and curve from at most ``most`` documents (id, text) of each label (id, label 0 or 1)."""
     sample = materialize(sample_per_label(docs, labels, most), "sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    lexicon = _lexicon(_terms(sample), max(5, 0.02 * sizes.get(1, 0)))
+    lexicon = _lexicon(_terms(sample, (sizes.get(1, 0) + 0.5) / (sum(sizes.values()) + 1)))
     rows = sample.select("label", _weighed(lexicon, "text").alias("f")).select("label", "f.*").toPandas()
     curve = _curve(_traits(rows["mass"].to_numpy(), rows["words"].to_numpy()), rows["label"].to_numpy(float))
     return lexicon, curve

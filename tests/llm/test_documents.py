@@ -104,10 +104,20 @@ def test_misspelled_beginnings_count():
     forms = [("idiot", 40), ("idiots", 40), ("idiotic", 40), ("idiocy", 40)]  # one family, no form of which prevails
     counts = pd.DataFrame([(t, False, n, 0) for t, n in forms] + [("idio", True, 160, 0), ("idiot", True, 120, 0)],
                           columns=["term", "stem", "toxic", "clean"])
-    family = toxicity._lexicon(counts, 5)
+    family = toxicity._lexicon(counts)
     assert family.find("idiotism") > family.find("idjots") > 0
 
 
+def test_rare_terms_with_clear_evidence_are_learned(spark):
+    # Made-up texts: one insult in most toxic ones, another in 8 of 600, and a word that 4 hold by chance.
+    texts = [(i, 1, "you nitwit" if i >= 12 else "you blockhead" if i >= 4 else "you nitwit by the lighthouse") for i in range(600)]
+    texts += [(i, 0, f"you and number {i}") for i in range(600, 3000)]
+    rows = spark.createDataFrame(texts, "id long, label int, text string")
+    lexicon, _ = toxicity.fit(rows.select("id", "text"), rows.select("id", "label"))
+    assert lexicon.find("nitwit") > lexicon.find("blockhead") > 0 == lexicon.find("lighthouse")
+    assert toxicity.fit(rows.select("id", "text"), rows.where("label = 0").select("id", "label"))[0].find("nitwit") == 0
+
+
 def test_toxic_texts_score_higher_when_held_out(spark, data_root):
     data = f"{data_root}/sf0.01"
     truth = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "toxic").distinct()
