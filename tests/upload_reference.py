@@ -6,6 +6,7 @@ import re
 import zipfile
 
 TRAIN = ["train.csv", "training.csv", "train_data.csv"]
+TEST = ["test.csv", "testing.csv", "test_data.csv"]
 COLS = ["id", "SMILES", "Tg", "FFV", "Tc", "Density", "Rg"]
 NUM = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
@@ -35,7 +36,8 @@ def lines(raw):
     text = raw.decode("utf-8", errors="replace")
     if text.startswith("﻿"):
         text = text[1:]
-    out = [ln[:-1] if ln.endswith("\r") else ln for ln in text.split("\n")]
+    *ended, rest = text.split("\n")
+    out = [ln[:-1] if ln.endswith("\r") else ln for ln in ended] + [rest]
     return [ln for ln in out if ln != ""]
 
 
@@ -68,36 +70,43 @@ def value(v):
     t = v.strip().lower()
     if t in ("", "nan", "n/a"):
         return True, None
-    if t in ("inf", "+inf", "infinity"):
-        return True, math.inf
-    if t in ("-inf", "-infinity"):
-        return True, -math.inf
+    if t in ("inf", "-inf"):
+        return True, float(t)
     if NUM.match(v.strip()):
         return True, float(v.strip())
     return False, None
 
 
+def good_rows(raw, columns):
+    """Line number, id, SMILES and values of the lines that follow the rules."""
+    ls = lines(raw)
+    header = fields(ls[0]) if ls else []
+    for n, ln in enumerate(ls[1:] if all(c in header for c in columns) else [], start=1):
+        f = fields(ln)
+        rec = dict(zip(header, f))
+        if len(f) == len(columns) and re.match(r"^[+-]?[0-9]+$", rec["id"].strip()):
+            vals = [value(rec[c]) for c in columns[2:]]
+            if all(ok for ok, _ in vals):
+                yield n, int(rec["id"].strip()), rec["SMILES"], *[v for _, v in vals]
+
+
 def ingest(rows):
+    return [(r["file_id"], *good) for r in latest(rows) for member, raw in documents(r) if member in TRAIN
+            for good in good_rows(raw, COLS)]
+
+
+def submissions(rows):
+    """Each folder's scoring rows with the means of its training rows."""
+    folders = {}
+    for r in sorted(latest(rows), key=lambda r: (r["modified"], r["file_id"])):
+        folders.setdefault(r["path"].rsplit("/", 1)[0], {}).update(documents(r))
     out = []
-    for r in latest(rows):
-        for member, raw in documents(r):
-            if member not in TRAIN:
-                continue
-            ls = lines(raw)
-            if not ls:
-                continue
-            header = fields(ls[0])
-            if any(c not in header for c in COLS):
-                continue
-            for n, ln in enumerate(ls[1:], start=1):
-                f = fields(ln)
-                if len(f) != 7:
-                    continue
-                rec = dict(zip(header, f))
-                if not re.match(r"^[+-]?[0-9]+$", rec["id"].strip()):
-                    continue
-                vals = [value(rec[c]) for c in COLS[2:]]
-                if not all(ok for ok, _ in vals):
-                    continue
-                out.append((r["file_id"], n, int(rec["id"].strip()), rec["SMILES"], *[v for _, v in vals]))
+    for folder, files in folders.items():
+        train, test = (next((files[n] for n in names if n in files), None) for names in (TRAIN, TEST))
+        if train is None or test is None:
+            continue
+        finite = [[v for v in column if v is not None and math.isfinite(v)]
+                  for column in list(zip(*good_rows(train, COLS)))[3:] or [()] * 5]
+        means = [sum(c) / len(c) if len(c) >= 5 else 0.0 for c in finite]
+        out += [(folder, n, i, *means) for n, i, _ in good_rows(test, COLS[:2])]
     return out
