@@ -30,8 +30,9 @@ LIST_VECTORS = 500  # aimed at per list while there are fewer lists than that
 SUBSPACES = 8
 CODES = 64
 # How far beyond a cell's border neighbours are looked for, in standard deviations of what a step of
-# random direction to a neighbour of the least cosine covers towards the border. The square root of
-# the number of dimensions, or more, finds every link, at the cost of looking into nearly all lists.
+# random direction to a neighbour of the least cosine covers towards the border. The square root of the
+# number of directions in which the vectors vary, or more, finds every link, at the cost of looking into
+# more lists.
 MARGIN = 3.0
 BLOCK_VECTORS = 4096  # most vectors on either side of one comparison task, about
 
@@ -59,6 +60,13 @@ def _k_means(points: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _directions(rows: np.ndarray) -> float:
+    """In how many directions rows really vary: their dimensions, if they vary alike in all."""
+    spread = np.cov(rows, rowvar=False, bias=True).reshape(rows.shape[1], -1) if len(rows) > 1 else np.zeros((1, 1))
+    squares = (spread ** 2).sum()
+    return max(1.0, float(np.trace(spread) ** 2 / squares)) if squares else 1.0
+
+
 class Codec:
     """Coarse centroids and residual code books of unit vectors."""
 
@@ -67,6 +75,9 @@ class Codec:
         rest = sample - self.coarse[_nearest(sample, self.coarse)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.books = [_k_means(rest[:, p], CODES) for p in self.parts]
+        self.directions = min(_directions(sample), _directions(rest))
+        length = (self.coarse ** 2).sum(1)
+        self.apart = np.sqrt(np.maximum(0, length[:, None] + length - 2 * self.coarse @ self.coarse.T))
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List and residual codes of each vector, and the length that they miss."""
@@ -84,11 +95,10 @@ class Codec:
         only if it is no nearer to the vector's own centroid. The distance
         between the vector and the plane between both cells decides.
         """
-        reach = np.sqrt(max(0.0, 2 - 2 * cosine)) * min(1.0, margin / np.sqrt(units.shape[1]))
+        reach = np.sqrt(max(0.0, 2 - 2 * cosine)) * min(1.0, margin / np.sqrt(self.directions))
         far = (self.coarse ** 2).sum(1) - 2 * units @ self.coarse.T
         own = np.argmin(far, axis=1)
-        apart = np.sqrt(np.maximum(0, ((self.coarse[:, None] - self.coarse[None]) ** 2).sum(2)))
-        return far - far[np.arange(len(own)), own][:, None] <= 2 * reach * apart[own] + _SLACK
+        return far - far[np.arange(len(own)), own][:, None] <= 2 * reach * self.apart[own] + _SLACK
 
     def rate(self, units: np.ndarray, at: int, codes: np.ndarray) -> np.ndarray:
         """Inner products of vectors with the coded members of one list, from a table per subspace."""
@@ -113,14 +123,16 @@ def _index(vectors: DataFrame, codec: Codec, cosine: float, margin: float) -> Da
             flat = b["embedding"].flatten().to_numpy(zero_copy_only=False).astype(np.float64)
             units = _unit(flat.reshape(len(b), -1))
             at, codes, missed = codec.encode(units)
-            probes = [np.flatnonzero(row).astype(np.int32) for row in codec.probes(units, cosine, margin)]
+            looks = codec.probes(units, cosine, margin)
+            probes = [np.flatnonzero(row).astype(np.int32) for row in looks]
             yield pa.RecordBatch.from_arrays(
                 [b["id"], b["copies"], pa.array([u.tobytes() for u in units]), pa.array(at.astype(np.int32)),
-                 pa.array([c.tobytes() for c in codes]), pa.array(missed), pa.array(probes, pa.list_(pa.int32()))],
-                names=["id", "copies", "unit", "list", "codes", "missed", "probes"])
+                 pa.array([c.tobytes() for c in codes]), pa.array(missed), pa.array(probes, pa.list_(pa.int32())),
+                 pa.array([row.tobytes() for row in np.packbits(looks, axis=1)])],
+                names=["id", "copies", "unit", "list", "codes", "missed", "probes", "looks"])
 
     return vectors.mapInArrow(run, f"id {kind}, copies long, unit binary, list int, codes binary, missed double, "
-                                   "probes array<int>")
+                                   "probes array<int>, looks binary")
 
 
 def _forest(parent: np.ndarray, nodes: np.ndarray) -> None:
@@ -137,8 +149,9 @@ def _forest(parent: np.ndarray, nodes: np.ndarray) -> None:
 def _compare(codec: Codec, cosine: float, kind: str):
     """Links of one block of asking vectors with one block of a list's members.
 
-    Returns a row per asking vector with the number of vectors it links with,
-    and rows that join linked vectors by as few links as connect them.
+    Returns the number of vectors that each links with, and rows that join
+    linked vectors by as few links as connect them. A member that does not look
+    into the asking vector's list itself gets its share of the link here.
     """
     def run(key: tuple, asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(members):
@@ -148,8 +161,10 @@ def _compare(codec: Codec, cosine: float, kind: str):
         codes = np.frombuffer(b"".join(members["codes"]), np.uint8).reshape(len(members), -1)
         least = (cosine - _SLACK - members["missed"].to_numpy()).astype(np.float32)
         qid, xid, copies = asking["id"].to_numpy(), members["member"].to_numpy(), members["copies"].to_numpy()
+        home, own = asking["home"].to_numpy(), asking["own_copies"].to_numpy()
+        looks = np.frombuffer(b"".join(members["looks"]), np.uint8).reshape(len(members), -1)
         names, place = np.unique(np.concatenate([qid, xid]), return_inverse=True)
-        parent, found = np.arange(len(names)), np.zeros(len(q), np.int64)
+        parent, found, answered = np.arange(len(names)), np.zeros(len(q), np.int64), np.zeros(len(x), np.int64)
         for i in range(0, len(q), 256):
             a, b = np.nonzero(codec.rate(q[i:i + 256], key[0], codes) >= least)
             for j in range(0, len(a), 1 << 16):
@@ -157,6 +172,9 @@ def _compare(codec: Codec, cosine: float, kind: str):
                 true = (np.einsum("ij,ij->i", q[a2], x[b2]) >= cosine) & (qid[a2] != xid[b2])
                 a2, b2 = a2[true], b2[true]
                 np.add.at(found, a2, copies[b2])
+                at = home[a2]
+                one_way = (looks[b2, at >> 3] >> (7 - (at & 7)) & 1) == 0
+                np.add.at(answered, b2[one_way], own[a2[one_way]])
                 cuts = np.flatnonzero(np.diff(a2)) + 1
                 for s, e in zip([0, *cuts], [*cuts, len(a2)]):
                     if e > s:
@@ -164,14 +182,43 @@ def _compare(codec: Codec, cosine: float, kind: str):
         while (parent != parent[parent]).any():
             parent = parent[parent]
         joined = np.flatnonzero(parent != np.arange(len(names)))
-        some = found > 0
-        return pd.DataFrame({"id": np.concatenate([qid[some], names[joined]]),
-                             "found": np.concatenate([found[some], np.zeros(len(joined), np.int64)]),
-                             "other": np.concatenate([qid[some], names[parent[joined]]])})
+        some, more = found > 0, answered > 0
+        return pd.DataFrame({"id": np.concatenate([qid[some], xid[more], names[joined]]),
+                             "found": np.concatenate([found[some], answered[more], np.zeros(len(joined), np.int64)]),
+                             "other": np.concatenate([qid[some], xid[more], names[parent[joined]]])})
 
     return run, f"id {kind}, found long, other {kind}"
 
 
+def _near(distinct: DataFrame, size: int, cosine: float, margin: float) -> DataFrame:
+    """Links among ``size`` distinct vectors of one length, as rows of ``_compare``."""
+    kind = distinct.schema["first"].dataType.simpleString()
+    sample = distinct.orderBy(F.xxhash64("h1", "h2")).limit(SAMPLE_VECTORS).select("embedding").toPandas()
+    codec = Codec(_unit(np.stack(sample["embedding"])), min(MOST_LISTS, len(sample), max(1, size // LIST_VECTORS)))
+    index = materialize(_index(distinct.select(F.col("first").alias("id"), "copies", "embedding"), codec, cosine, margin), "index")
+    asking = index.select("id", "unit", F.col("list").alias("home"), F.col("copies").alias("own_copies"),
+                          F.explode("probes").alias("list"))
+
+    def blocks(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy("list").agg(F.ceil(F.count("id") / BLOCK_VECTORS).cast("int").alias(name))
+
+    # At most MOST_LISTS rows.
+    grid = F.broadcast(blocks(index, "x_blocks").join(blocks(asking, "q_blocks"), "list"))
+    block = ["list", "q_block", "x_block"]
+
+    def spread(side: str, over: str) -> tuple:
+        own = F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks")).cast("int")
+        return own.alias(f"{side}_block"), F.explode(F.sequence(F.lit(0), F.col(f"{over}_blocks") - 1)).alias(
+            f"{over}_block")
+
+    q = asking.join(grid, "list").select("id", "unit", "home", "own_copies", "list", *spread("q", "x"))
+    x = index.join(grid, "list").select("list", "copies", "codes", "missed", "looks", F.col("id").alias("member"),
+                                        F.col("unit").alias("x"), *spread("x", "q"))
+    x = x.select(*[F.col(c).alias(c) for c in x.columns])  # columns of its own, as both sides stem from one table
+    run, schema = _compare(codec, cosine, kind)
+    return materialize(q.groupBy(*block).cogroup(x.groupBy(*block)).applyInPandas(run, schema), "near")
+
+
 def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding",
                  cosine: float = COSINE, margin: float = MARGIN) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
@@ -179,57 +226,30 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     Two vectors link when their cosine is at least ``cosine``. ``n_links``
     counts the other vectors that one links with directly, ``component_id`` is
     the smallest id that links reach, and ``kept`` marks the vector of that id.
-    A wider ``margin`` finds more of the links between lists, as said at ``MARGIN``;
-    one that only one of both vectors finds counts for that one.
+    A wider ``margin`` finds more of the links between lists, as said at ``MARGIN``.
 
     A vector that is null, empty, zero or holds a null or non-finite component
-    links with nothing, and so does one of another length than the most common
-    length. Rows that repeat both id and vector count once, and rows that
+    links with nothing. Vectors of different lengths do not link; each length is a
+    search of its own. Rows that repeat both id and vector count once, and rows that
     repeat an id alone share their links. A row without an id links with nothing.
     """
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("embedding"))
     sound = rows.where(F.col("id").isNotNull()
                        & F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
                        & F.exists("embedding", lambda x: x != 0))
-    lengths = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").head(1)
     mark = [F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")]
-    sound = sound.where(F.size("embedding") == (lengths[0]["n"] if lengths else -1)).select("id", "embedding", *mark)
+    sound = sound.select("id", "embedding", *mark)
     equal = sound.groupBy("h1", "h2").agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies"),
                                           F.first("embedding").alias("embedding"))
     distinct = materialize(equal, "vectors")
-    sample = distinct.orderBy(F.xxhash64("h1", "h2")).limit(SAMPLE_VECTORS).select("embedding").toPandas()
     copies = sound.join(distinct.where("copies > 1").select("h1", "h2", "first", "copies"), ["h1", "h2"]).select(
         "id", "first", (F.col("copies") - 1).alias("found")).distinct()
     found, links = copies.select("id", "found"), copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
-    if len(sample):
-        lists = min(MOST_LISTS, len(sample), max(1, distinct.count() // LIST_VECTORS))
-        codec = Codec(_unit(np.stack(sample["embedding"])), lists)
-        index = materialize(_index(distinct.select(F.col("first").alias("id"), "copies", "embedding"), codec, cosine,
-                                   margin), "index")
-        asking = index.select("id", "unit", F.explode("probes").alias("list"))
-
-        def blocks(table: DataFrame, name: str) -> DataFrame:
-            return table.groupBy("list").agg(F.ceil(F.count("id") / BLOCK_VECTORS).cast("int").alias(name))
-
-        # At most MOST_LISTS rows.
-        grid = F.broadcast(blocks(index, "x_blocks").join(blocks(asking, "q_blocks"), "list"))
-        block = ["list", "q_block", "x_block"]
-
-        def spread(side: str, over: str) -> tuple:
-            own = F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks")).cast("int")
-            return own.alias(f"{side}_block"), F.explode(F.sequence(F.lit(0), F.col(f"{over}_blocks") - 1)).alias(
-                f"{over}_block")
-
-        q = asking.join(grid, "list").select("id", "unit", "list", *spread("q", "x"))
-        x = index.join(grid, "list").select("list", "copies", "codes", "missed", F.col("id").alias("member"),
-                                            F.col("unit").alias("x"), *spread("x", "q"))
-        x = x.select(*[F.col(c).alias(c) for c in x.columns])  # columns of its own, as both sides stem from one table
-        run, schema = _compare(codec, cosine, rows.schema["id"].dataType.simpleString())
-        near = materialize(q.groupBy(*block).cogroup(x.groupBy(*block)).applyInPandas(run, schema), "near")
+    for length in distinct.groupBy(F.size("embedding").alias("n")).count().where("count > 1").orderBy("n").collect():
+        near = _near(distinct.where(F.size("embedding") == length["n"]), length["count"], cosine, margin)
         near_found = near.where("found > 0").groupBy("id").agg(F.sum("found").alias("found"))
-        spread_found = near_found.union(copies.where("id <> first").join(
+        found = found.union(near_found).union(copies.where("id <> first").join(
             near_found.withColumnRenamed("id", "first").withColumnRenamed("found", "more"), "first").select("id", "more"))
-        found = found.union(spread_found)
         links = links.union(near.where("id <> other").select("id", "other"))
     group = components(links)
     total = found.groupBy("id").agg(F.sum("found").alias("n_links"))

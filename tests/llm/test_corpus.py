@@ -95,6 +95,26 @@ def test_near_vectors_across_lists(spark):
     assert 0.98 * links <= total(vectors.MARGIN) <= links
 
 
+@pytest.mark.parametrize("dimensions, vary", [(384, 12), (64, 4)])
+def test_near_vectors_that_vary_in_few_directions(spark, dimensions, vary):
+    """Made-up embeddings within a small subspace, with neighbours of cosine 0.9 to 0.95; links count for both ends."""
+    r = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(r.normal(size=(4000, vary)))
+    away = r.normal(size=(1000, vary))
+    away = unit(away - (away * base[:1000]).sum(1, keepdims=True) * base[:1000])
+    cosine = r.uniform(0.901, 0.95, (1000, 1))
+    x = np.concatenate([base, cosine * base[:1000] + np.sqrt(1 - cosine ** 2) * away])
+    x = x @ np.linalg.qr(r.normal(size=(dimensions, vary)))[0].T
+    near = x @ x.T >= vectors.COSINE
+    np.fill_diagonal(near, False)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(9000, [3.0, 4.0]), (9001, [6.0, 8.1]), (9002, [4.0, -3.0])]
+    got = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).toPandas().set_index("vec_id")
+    found = got["n_links"].reindex(range(len(x))).to_numpy()
+    assert (found <= near.sum(1)).all() and found.sum() >= 0.98 * near.sum() and found.sum() % 2 == 0
+    assert got["component_id"][[9000, 9001, 9002]].tolist() == [9000, 9000, 9002]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet")
     out = corpus_pipeline.run(spark, tiny).toPandas()
