@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import INF, finite_or_null, is_finite
 from ..session import scratch_path
+from .quantiles import exact_quantiles
+from .reshape import finite_long
 
 
 def fill_nonfinite(df: DataFrame, cols: list[str], value: float = 0.0) -> DataFrame:
@@ -59,13 +61,14 @@ class MedianFill:
     @classmethod
     def fit(cls, df: DataFrame, cols: list[str], exact: bool = True) -> "MedianFill":
         if exact:
-            aggs = [F.percentile(finite_or_null(c), F.lit(0.5)).alias(c) for c in cols]
+            found = {r["column"]: r["qs"][0] for r in
+                     exact_quantiles(finite_long(df, cols, name_col="column"), "column", "y", [0.5]).collect()}
         else:
-            aggs = [F.percentile_approx(finite_or_null(c), 0.5, 10000).alias(c) for c in cols]
-        row = df.agg(*aggs).first()
+            found = df.agg(*[F.percentile_approx(finite_or_null(c), 0.5, 10000).alias(c) for c in cols]).first()
+            found = found.asDict()
         values = {}
         for c in cols:
-            v = row[c]
+            v = found.get(c)
             values[c] = float(v) if v is not None and abs(float(v)) < INF else 0.0
         return cls(values)
 

@@ -2,6 +2,7 @@
 
 Every statistic is an aggregate with a map-side partial step, so the
 exchange carries one small buffer per group and partition rather than rows.
+Medians and quartiles are exact and come from narrowed ranges of values.
 Per-group results that are joined back (fences, means) are bounded by the
 number of groups, which is the number of profiled columns, so they are
 broadcast.
@@ -12,16 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def quantile_exprs(value: str, probs: list[float], exact: bool = True,
-                   accuracy: int = 10000) -> list[Column]:
-    """Quantiles by linear interpolation (exact) or with bounded rank error (approximate)."""
-    if exact:
-        arr = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]))
-    else:
-        arr = F.percentile_approx(F.col(value), [float(p) for p in probs], accuracy)
-    return [arr[i].cast("double").alias(f"q_{i}") for i in range(len(probs))]
-
+from .quantiles import exact_quantiles
 
 def corrected_moments(n: Column, g1: Column, g2: Column, sd_pop: Column):
     """Bias-corrected skewness and excess kurtosis from population g1 and g2.
@@ -47,20 +39,19 @@ def moments(long: DataFrame, group: str, value: str) -> DataFrame:
         F.stddev_pop(value).alias("std_pop"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        F.percentile(value, F.lit(0.5)).alias("median"),
         F.skewness(value).alias("g1"),
         F.kurtosis(value).alias("g2"),
     )
+    medians = exact_quantiles(long, group, value, [0.5]).select(group, F.col("qs")[0].alias("median"))
+    agg = agg.join(F.broadcast(medians), group, "left")
     skew, kurt = corrected_moments(F.col("n"), F.col("g1"), F.col("g2"), F.col("std_pop"))
     return agg.withColumns({"skewness": skew, "kurtosis": kurt}).drop("g1", "g2")
 
 
 def iqr_fences(long: DataFrame, group: str, value: str) -> DataFrame:
     """Q1, Q3 and the 1.5 and 3 IQR fences per group."""
-    q = long.groupBy(group).agg(
-        F.count(value).alias("n"),
-        F.percentile(value, F.array(F.lit(0.25), F.lit(0.75))).alias("qs"))
-    q = q.select(group, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3"))
+    q = exact_quantiles(long, group, value, [0.25, 0.75]).select(
+        group, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return q.withColumns({
         "mild_lo": F.col("q1") - 1.5 * iqr, "mild_hi": F.col("q3") + 1.5 * iqr,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import TARGETS
 from ..functions.columns import is_finite, numeric_columns
 from ..operators import clean
+from ..operators.quantiles import exact_quantiles
 from ..operators.reshape import to_long
 from ..sources import tables
 from .common import (DESC_DOUBLES, DESC_NUMERICS, SQL_TRIM, descriptor_doubles,
@@ -92,8 +93,8 @@ def label_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form labels with non-finite values replaced by the target's median."""
     tr = tables.train(spark, data_dir)
     long = to_long(tr, ["id"], TARGETS)
-    med = long.where(is_finite("y")).groupBy("target").agg(
-        F.percentile("y", F.lit(0.5)).alias("med"))
+    med = exact_quantiles(long.where(is_finite("y")), "target", "y", [0.5]).select(
+        "target", F.col("qs")[0].alias("med"))
     # One row per target: a bounded broadcast.
     out = long.join(F.broadcast(med), "target", "left")
     return out.select("id", "target", F.when(is_finite("y"), F.col("y"))

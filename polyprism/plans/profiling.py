@@ -14,6 +14,7 @@ from .. import TARGETS
 from ..functions.columns import is_finite, is_missing, numeric_columns, structure_key, trim_ws
 from ..functions.distributions import normal_quantile, sql_normal_quantile
 from ..operators import stats
+from ..operators.quantiles import exact_quantiles
 from ..operators.rank import global_row_number
 from ..operators.reshape import finite_long, to_long
 from ..session import materialize
@@ -352,8 +353,9 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = long.groupBy("column").agg(
         F.count("y").alias("count"), (F.avg("y") * F.first(s)).alias("mean"),
         (F.stddev_samp("y") * F.first(s)).alias("std"), F.min("y").alias("min"),
-        F.percentile("y", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"),
         F.max("y").alias("max"), F.first(s).alias("scale"))
+    quartiles = exact_quantiles(long, "column", "y", [0.25, 0.5, 0.75]).select("column", "qs")
+    agg = agg.join(F.broadcast(quartiles), "column", "left")
     present = agg.select(
         "column", F.col("count").cast("bigint"), "mean", "std", (F.col("min") * s).alias("min"),
         (F.col("qs")[0] * s).alias("q25"), (F.col("qs")[1] * s).alias("q50"),
@@ -418,8 +420,7 @@ OUTLIER_REPORT_SQL = (
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target: quartiles, whiskers at the furthest values within 1.5 IQR, and points beyond."""
     long = _finite_targets(tables.train(spark, data_dir))
-    q = long.groupBy("target").agg(
-        F.percentile("y", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"))
+    q = exact_quantiles(long, "target", "y", [0.25, 0.5, 0.75])
     q = q.select("target", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
                  F.col("qs")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
