@@ -9,6 +9,8 @@ and so do misspelled ones. A logistic curve, fitted on the same sample, turns th
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,7 +23,6 @@ from polyprism.llm.words import Texts, slices, span_hashes, texts_of, word_spans
 from polyprism.session import materialize
 
 SAMPLE_DOCS = 3000  # most documents of each label that lexicon and curve are learned from
-MOST_TERMS = 2000
 LEAST_DOCS = 5  # toxic documents that hold a term
 CHANCE = 1e-4  # a term is left out if its documents would be toxic by chance more often than this, about
 STEM_LETTERS = (4, 8)
@@ -31,7 +32,9 @@ QUOTED_SHARE = 0.25
 CONTEXT_BYTES = 80  # how far on either side quotation marks count
 TOXIC_FROM = 0.7
 
-_MARKS = "\"“”„«»‘’‹›"
+# Which marks end a quotation that a mark opens. An apostrophe between two letters is none.
+_CLOSING = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«", "‘": "’", "‹": "›", "›": "‹"}
+_MARK = re.compile(r"(?<!\w)’|’(?!\w)|[\"“”„«»‘‹›]")
 _part = np.zeros(256, bool)
 _part[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -120,22 +123,49 @@ class Lexicon:
 
 
 def _quoted(data: np.ndarray, start: int, end: int, low: int, high: int) -> bool:
-    """Whether quotation marks stand on both sides within the context and the text."""
-    before = data[max(low, start - CONTEXT_BYTES):start].tobytes().decode("utf-8", "ignore")
-    after = data[end:min(high, end + CONTEXT_BYTES)].tobytes().decode("utf-8", "ignore")
-    return any(before.count(m) % 2 or m not in "\"" and m in before for m in _MARKS if m in before) and any(
-        m in after for m in _MARKS)
+    """Whether a quotation is open at the term and ends after it, within the context and the text."""
+    before, term, after = (data[a:b].tobytes().decode("utf-8", "ignore") for a, b in (
+        (max(low, start - CONTEXT_BYTES), start), (start, end), (end, min(high, end + CONTEXT_BYTES))))
+    closing = ""
+    for mark in _MARK.finditer(before + term + after):
+        if mark.start() >= len(before):
+            if closing and mark[0] in closing:
+                return True
+        elif closing:
+            closing = "" if mark[0] in closing else closing
+        else:
+            closing = _CLOSING.get(mark[0], "")
+    return False
+
+
+def _spaced(t: Texts) -> Texts:
+    """The texts with spaces for all characters beyond ASCII that are neither letters nor digits."""
+    leads = np.flatnonzero(t.data >= 0xC0)
+    if not len(leads):
+        return t
+    size = 2 + (t.data[leads] >= 0xE0).astype(np.int64) + (t.data[leads] >= 0xF0)
+    packed = np.zeros(len(leads), np.uint32)
+    for k in range(4):
+        packed |= np.where(k < size, t.data[np.minimum(leads + k, len(t.data) - 1)], 0).astype(np.uint32) << (24 - 8 * k)
+    kinds, which = np.unique(packed, return_inverse=True)
+    apart = np.array([not int(c).to_bytes(4, "big").rstrip(b"\0").decode().isalnum() for c in kinds])[which]
+    if not apart.any():
+        return t
+    data = t.data.copy()
+    for k in range(4):
+        data[leads[apart & (k < size)] + k] = 32
+    return Texts(data, t.offsets)
 
 
 def weigh(t: Texts, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """Sum of the weights of all finds in each text, and its number of words."""
-    starts, ends, first = word_spans(t, _part)
+    starts, ends, first = word_spans(_spaced(t), _part)
     _, one, which = np.unique(span_hashes(t.data, starts, ends), return_index=True, return_inverse=True)
     whole, weights = t.data.tobytes(), np.zeros(len(one))
     if len(lexicon.steps) > 2_000_000:
         lexicon.clear()
     for k, (s, e) in enumerate(zip(starts[one].tolist(), ends[one].tolist())):
-        weights[k] = lexicon.find(whole[s:e].decode().lower().strip(_MARKS))
+        weights[k] = lexicon.find(whole[s:e].decode().lower())
     out = np.zeros(len(t))
     finds = np.flatnonzero(weights[which] > 0) if len(one) else np.empty(0, np.int64)
     text = np.searchsorted(first, finds, "right") - 1
@@ -166,7 +196,8 @@ def _terms(sample: DataFrame, share: float) -> pd.DataFrame:
     surprise = F.col("toxic") * F.log(F.col("toxic") / (among * share)) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (among * (1 - share)))).otherwise(0)
     return counts.select("p.term", "p.stem", "toxic", "clean").where(
-        (F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") >= 20 * F.col("clean")) & (surprise >= -np.log(CHANCE))).orderBy(F.desc("toxic"), "term", "stem").limit(20 * MOST_TERMS).toPandas()
+        (F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") >= 20 * F.col("clean")) & (surprise >= -np.log(CHANCE))).orderBy(
+        F.desc("toxic"), "term", "stem").toPandas()
 
 
 def _lexicon(counts: pd.DataFrame) -> Lexicon:
@@ -191,10 +222,7 @@ def _lexicon(counts: pd.DataFrame) -> Lexicon:
         if stem and longest.get(term, 0) < 0.8 * n and longer.get(term, 0) < 0.95 * n and not covered(term):
             stems[term] = float(w)
     # Words that a beginning covers stay as well: their misspellings may not have that beginning.
-    ranked = sorted((covered(t), -n, t, w) for t, (n, w) in words.items())
-    free = sum(not c for c, *_ in ranked)
-    kept = ranked[:min(free, MOST_TERMS)] + ranked[free:free + MOST_TERMS]
-    return Lexicon({t: float(w) for _, _, t, w in kept}, stems)
+    return Lexicon({t: float(w) for t, (_, w) in words.items()}, stems)
 
 
 def _traits(mass: np.ndarray, words: np.ndarray) -> np.ndarray:

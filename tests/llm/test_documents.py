@@ -97,6 +97,35 @@ def test_lexicon_finds_terms_beginnings_and_misspellings():
     assert mass.tolist() == [4, 4 * toxicity.QUOTED_SHARE, 0, 0] and words.tolist() == [3, 4, 0, 0]
 
 
+def test_apostrophes_dashes_and_finished_quotations_do_not_hide_an_insult():
+    # Made-up texts with the marks of printed ones.
+    lexicon = toxicity.Lexicon({"stupid": 4.0, "größe": 2.0}, {})
+    plain = ["you don’t see it, stupid, but it’s true", 'he said "hi", stupid, and "bye"', "«so» stupid «there»",
+             "you—stupid—man", "¡stupid!", "stupid\u00a0man", "stupid…", "😀stupid", "the stupid’s “word”"]
+    quoted = ["he wrote “stupid” there", "„du stupid“", "‘stupid’ isn’t nice", "«how stupid»", "»stupid«", "“it’s stupid” he said"]
+    mass, _ = toxicity.weigh(texts_of(pa.array(plain + quoted + ["die Größe", "日本語", "—"])), lexicon)
+    assert mass.tolist() == [4] * len(plain) + [4 * toxicity.QUOTED_SHARE] * len(quoted) + [2, 0, 0]
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, c in enumerate(a, 1):
+        row, last = [i], row
+        for j, d in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (c != d)))
+    return row[-1]
+
+
+def test_automaton_finds_the_words_within_one_edit():
+    rng = np.random.default_rng(11)
+    draw = lambda n: {"".join(rng.choice(list("abc"), rng.integers(4, 9))) for _ in range(n)}
+    terms = draw(30)
+    lexicon = toxicity.Lexicon({t: 4.0 for t in terms}, {})
+    for word in draw(1500) | terms:
+        near = any(len(t) >= toxicity.MISSPELLED_LETTERS and t[0] == word[0] and edit_distance(word, t) == 1 for t in terms)
+        assert lexicon.find(word) == (4 if word in terms else 4 * toxicity.MISSPELLED_SHARE if near else 0), word
+
+
 def test_misspelled_beginnings_count():
     lexicon = toxicity.Lexicon({}, {"moron": 4.0, "idio": 3.0})  # made-up lexicon and misspellings
     assert [lexicon.find(w) for w in ("moronic", "morronic", "moonic", "maronity")] == [4, 2, 2, 2]
