@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.columns import double_columns, numeric_columns, structure_key
+from ..session import materialize
 from ..sources import tables
 
 # DuckDB expression for the trimmed structure string (spaces, tabs, CR, LF).
@@ -45,12 +46,14 @@ def one_descriptor_row(desc: DataFrame) -> DataFrame:
 
     Ties on LogP are broken by the remaining columns so the choice is
     deterministic. The window is partitioned by string; a string occurs at
-    most a few times in this table.
+    most a few times in this table. The result is written and read back, so
+    that a join with it reads plain exchanges: adaptive execution can then split
+    a string that holds a large share of the other table's rows.
     """
     order = [F.col("LogP").asc_nulls_last()] + [F.col(c).asc_nulls_last()
                                                  for c in desc.columns if c not in ("smiles", "LogP")]
     w = Window.partitionBy("smiles").orderBy(*order)
-    return desc.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return materialize(desc.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"), "descriptor_rows")
 
 
 def train_test_desc(spark, data_dir):
