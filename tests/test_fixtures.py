@@ -3,6 +3,7 @@
 import math
 import statistics
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,30 @@ def test_spearman_matches_pandas(spark):
     assert got == pytest.approx(r["a"].corr(r["b"]), abs=1e-12)
 
 
+def test_spearman_ranks_columns_not_pairs(spark):
+    rng = np.random.default_rng(5)
+    # Made-up columns: two miss the same rows, one misses others, one is constant and one is always missing.
+    x = rng.integers(0, 40, (700, 7)) + np.arange(700)[:, None] // 50
+    frame = pd.DataFrame(x, columns=list("abcdefg"), dtype=float)
+    frame.loc[::7, ["b", "c"]] = np.nan
+    frame.loc[::3, "d"] = np.inf
+    frame["e"], frame["f"] = 1.0, np.nan
+    df = spark.createDataFrame(frame).repartition(5)
+    got = corr.spearman_pairs(df, list(frame), buckets=3)
+    assert "Generate" not in got._jdf.queryExecution().toString()  # no copy of the rows for each pair
+    want = frame.replace(np.inf, np.nan)
+    rows = got.collect()
+    assert len(rows) == 21
+    for r in rows:
+        both = want[[r.var1, r.var2]].dropna()
+        assert r.n == len(both)
+        if {"e", "f"} & {r.var1, r.var2}:
+            assert r.correlation is None
+        else:
+            ranks = both.rank()
+            assert r.correlation == pytest.approx(ranks[r.var1].corr(ranks[r.var2]), abs=1e-12)
+
+
 def test_drop_correlated_chain(spark):
     a = list(range(1, 9))
     b = [2, 1, 3, 4, 5, 6, 8, 7]
