@@ -85,6 +85,19 @@ def test_pearson_spearman_kendall(xy):
     assert k["correlation"] == pytest.approx(1 / 3)
 
 
+def test_pearson_sums_all_pairs_without_a_row_for_each(spark, capsys):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 3)) + [0, 1e6, 0]
+    x[:, 2] = np.where(x[:, 0] > 0, 0.1, np.nan)  # constant, with gaps
+    df = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in r) for r in x], "a double, b double, c double").repartition(5)
+    out = corr.pearson_pairs(df, ["a", "b", "c"])
+    got = {(r.var1, r.var2): (r.n, r.correlation) for r in out.collect()}
+    assert got["a", "b"] == (300, pytest.approx(np.corrcoef(x[:, 0], x[:, 1])[0, 1], rel=1e-9))
+    assert got["a", "c"] == got["b", "c"] == ((x[:, 0] > 0).sum(), None)
+    out.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_kendall_matches_brute_force_with_ties(spark):
     import random
     rnd = random.Random(7)
