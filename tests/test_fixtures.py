@@ -98,6 +98,23 @@ def test_pearson_sums_all_pairs_without_a_row_for_each(spark, capsys):
     assert "Generate" not in capsys.readouterr().out
 
 
+def test_kendall_deals_whole_rows_not_pairs_of_columns(spark, capsys, monkeypatch):
+    monkeypatch.setattr(corr, "materialize", lambda *_: pytest.fail("points of pairs are written"))
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(200, 3))
+    x[:, 1] = np.round(2 * x[:, 0] + x[:, 1])
+    x[:, 2] = np.where(x[:, 2] > 1, np.nan, x[:, 2] + x[:, 0])
+    df = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in r) for r in x], "a double, b double, c double")
+    out = corr.kendall_pairs(df, ["a", "b", "c"], buckets=5)
+    for r in out.collect():
+        one, two = x[:, "abc".index(r.var1)], x[:, "abc".index(r.var2)]
+        both = np.isfinite(one) & np.isfinite(two)
+        s, t = (np.sign(v[both][:, None] - v[both]) for v in (one, two))
+        assert r.n == both.sum() and r.correlation == pytest.approx((s * t).sum() / np.sqrt((s * s).sum() * (t * t).sum()))
+    out.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_kendall_matches_brute_force_with_ties(spark):
     import random
     rnd = random.Random(7)
